@@ -37,8 +37,14 @@ def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def upserted(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table after an upsert: stored rows whose key no incoming row has,
     unchanged (repeats included), plus every incoming row. An incoming row
-    replaces all stored rows of its key whole."""
-    kept = stored.join(incoming.select(*keys).distinct(), on=list(keys), how="left_anti")
+    replaces all stored rows of its key whole. Keys compare null-safe, so a
+    null key value is a key like any other."""
+    incoming_keys = incoming.select(*[F.col(k).alias(f"_in_{k}") for k in keys]).distinct()
+    same = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col(f"_in_{k}"))
+        same = cond if same is None else same & cond
+    kept = stored.join(incoming_keys, on=same, how="left_anti")
     return kept.unionByName(incoming)
 
 
@@ -51,12 +57,17 @@ def upsert_partitions(spark: SparkSession, incoming: DataFrame, path: str, keys:
     key. Applying the same rows again, or none, changes nothing.
     """
     touched = incoming.select(partition_col).distinct()
-    stored = read_partitioned(spark, path, schema).join(touched, on=partition_col, how="left_semi")
+    stored = read_or_empty(spark, path, schema).join(touched, on=partition_col, how="left_semi")
     result = upserted(stored, incoming.select(*stored.columns), keys)
     overwrite_partitions(result, path, [partition_col])
 
 
-def with_utc_day(df: DataFrame, ts_col: str, name: str) -> DataFrame:
-    from daybook.functions.timefmt import utc_day
-
-    return df.withColumn(name, utc_day(F.col(ts_col)))
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one with ``schema`` if nothing was
+    written there yet."""
+    try:
+        return read_partitioned(spark, path, schema)
+    except Exception as err:  # raised eagerly when the folder does not exist
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
