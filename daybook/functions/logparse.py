@@ -1,10 +1,12 @@
 """Parse app-log JSON text into typed fields, with a validity flag and reason.
 
-One ``from_json`` pass reads only the three members the jobs use. ``common``,
-``page`` and ``ts`` are read as VARIANT, so their JSON type is known exactly
-(object, string, number, null, absent) without a second parse, and everything
-else in the message, such as long error texts or display arrays, is skipped by
-the streaming JSON reader. No Python runs per row.
+One ``from_json`` pass reads only the members the jobs use (``common``,
+``page.last_page_id``, ``ts``); everything else in the message, such as long
+error texts or display arrays, is skipped by the streaming JSON reader. The
+scalar members are read as VARIANT, so their JSON type (string, number,
+null, other) is known exactly. Messages whose ``common`` or ``page`` is not
+an object, and text that is not a JSON object, are rare; only they are
+parsed a second time, as VARIANT, to classify them. No Python runs per row.
 
 Rules:
 
@@ -25,10 +27,13 @@ Rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LOG_JSON_SCHEMA = "common VARIANT, page VARIANT, ts VARIANT, _bad STRING"
+# Fast path: the members the jobs use, typed so that well-formed messages need
+# no further type checks on objects. Scalars stay VARIANT to keep their JSON type.
+LOG_JSON_SCHEMA = ("common STRUCT<mid VARIANT, uid VARIANT, ar VARIANT, ch VARIANT, vc VARIANT>, "
+                   "page STRUCT<last_page_id VARIANT>, ts VARIANT, _bad STRING")
 
 # Strict JSON: single-quoted keys and strings are not JSON.
 LOG_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false"}
@@ -59,46 +64,72 @@ def json_text(v: Column) -> Column:
     return F.when((kind == "STRING") | kind.rlike(_NUMBER_TYPES), v.cast("string"))
 
 
-def parse_log_value(value: Column) -> Column:
-    """A struct of parsed fields for one app-log JSON text column.
+def parse_log(df: DataFrame, value_col: str = "value", into: str = "_p") -> DataFrame:
+    """``df`` with a struct column ``into`` of parsed fields of ``value_col``.
 
     Fields: mid, uid, ar, ch, vc, has_page, last_page_id, is_entry, ts, ok,
     reason.
-    """
-    j = F.from_json(value, LOG_JSON_SCHEMA, LOG_JSON_OPTIONS)
-    common, page, ts_v = j["common"], j["page"], j["ts"]
-    not_json = j.isNull() | j["_bad"].isNotNull()
-
-    fields = {name: json_text(_member(common, name)) for name in COMMON_FIELDS}
-
-    has_page = F.coalesce(F.schema_of_variant(page).startswith("OBJECT"), F.lit(False))
-    last_v = _member(page, "last_page_id")
-    last_page_id = json_text(last_v)
-    empty_last = (F.schema_of_variant(last_v) == "STRING") & (last_v.cast("string") == F.lit(""))
-    is_entry = has_page & (last_v.isNull() | _json_null(last_v) | F.coalesce(empty_last, F.lit(False)))
 
+    Two tiers: ``from_json`` with object-typed ``common`` and ``page``
+    handles well-formed messages. A message it cannot convert (not JSON, not
+    an object, or ``common``/``page`` of another type) sets ``_bad``; only
+    those rare rows are parsed again as VARIANT to learn the exact types.
+    The derivation is staged in separate projections so that every
+    intermediate value is computed once per row.
+    """
+    value = F.col(value_col)
+    stage = df.withColumn("_j", F.from_json(value, LOG_JSON_SCHEMA, LOG_JSON_OPTIONS))
+    stage = stage.withColumn("_v", F.when(F.col("_j._bad").isNotNull(), F.try_parse_json(value)))
+
+    # 1. The members as VARIANT, from whichever tier applies.
+    j, v = F.col("_j"), F.col("_v")
+    bad = j["_bad"].isNotNull()
+    v_common, v_page = _member(v, "common"), _member(v, "page")
+
+    def pick(exact: Column, fast: Column) -> Column:
+        return F.when(bad, exact).otherwise(fast)
+
+    members = {f"_m_{name}": pick(_member(v_common, name), j["common"][name]) for name in COMMON_FIELDS}
+    members["_m_last"] = pick(_member(v_page, "last_page_id"), j["page"]["last_page_id"])
+    members["_m_ts"] = pick(_member(v, "ts"), j["ts"])
+    members["_not_json"] = j.isNull() | (bad & ~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
+    members["_has_page"] = pick(F.coalesce(F.schema_of_variant(v_page).startswith("OBJECT"), F.lit(False)),
+                                j["page"].isNotNull())
+    members["_page_present"] = pick(v_page.isNotNull() & ~_json_null(v_page), j["page"].isNotNull())
+    stage = stage.select("*", *[c.alias(n) for n, c in members.items()]).drop("_j", "_v")
+
+    # 2. Typed values.
+    last_v, ts_v = F.col("_m_last"), F.col("_m_ts")
+    has_page = F.col("_has_page")
     ts_kind = F.schema_of_variant(ts_v)
     ts_text = F.when((ts_kind == "STRING") | ts_kind.rlike(_INTEGER_TYPES), ts_v.cast("string"))
-    ts = F.when(ts_text.rlike(r"^-?[0-9]+$"), ts_text.try_cast("bigint"))
-
-    no_ts = ts_v.isNull() | _json_null(ts_v)
-    bad_ts = ts.isNull() | (ts < 0) | (ts >= F.lit(MAX_TS_EXCLUSIVE))
-    bad_page = page.isNotNull() & ~_json_null(page) & ~has_page
-    no_mid = is_entry & fields["mid"].isNull()
-
+    empty_last = (F.schema_of_variant(last_v) == "STRING") & (last_v.cast("string") == F.lit(""))
+    typed = {name: json_text(F.col(f"_m_{name}")) for name in COMMON_FIELDS}
+    typed["_last_page_id"] = F.when(has_page, json_text(last_v))
+    typed["_is_entry"] = has_page & (last_v.isNull() | _json_null(last_v) | F.coalesce(empty_last, F.lit(False)))
+    typed["_ts"] = F.when(ts_text.rlike(r"^-?[0-9]+$"), ts_text.try_cast("bigint"))
+    typed["_no_ts"] = ts_v.isNull() | _json_null(ts_v)
+    stage = stage.select("*", *[c.alias(n) for n, c in typed.items()])
+
+    # 3. Reason and the output struct.
+    ts = F.col("_ts")
+    keep = ~F.col("_not_json")
     reason = (
-        F.when(not_json, "not_json")
-        .when(no_ts, "no_ts")
-        .when(bad_ts, "bad_ts")
-        .when(bad_page, "bad_page")
-        .when(no_mid, "no_mid")
+        F.when(F.col("_not_json"), "not_json")
+        .when(F.col("_no_ts"), "no_ts")
+        .when(ts.isNull() | (ts < 0) | (ts >= F.lit(MAX_TS_EXCLUSIVE)), "bad_ts")
+        .when(F.col("_page_present") & ~has_page, "bad_page")
+        .when(F.col("_is_entry") & F.col("mid").isNull(), "no_mid")
     )
-    return F.struct(
-        *[fields[name].alias(name) for name in COMMON_FIELDS],
-        has_page.alias("has_page"),
-        last_page_id.alias("last_page_id"),
-        is_entry.alias("is_entry"),
-        F.when(~not_json, ts).alias("ts"),
-        reason.isNull().alias("ok"),
-        reason.alias("reason"),
+    stage = stage.withColumn("_reason", reason)
+    out = F.struct(
+        *[F.when(keep, F.col(name)).alias(name) for name in COMMON_FIELDS],
+        (keep & has_page).alias("has_page"),
+        F.when(keep, F.col("_last_page_id")).alias("last_page_id"),
+        (keep & F.col("_is_entry")).alias("is_entry"),
+        F.when(keep, ts).alias("ts"),
+        F.col("_reason").isNull().alias("ok"),
+        F.col("_reason").alias("reason"),
     )
+    temp = [*members, *typed, "_reason"]
+    return stage.withColumn(into, out).drop(*temp)

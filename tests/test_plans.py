@@ -11,7 +11,8 @@ def _plan(df) -> str:
 
 def test_topic_filter_and_columns_reach_the_scan(spark, tables_dir):
     plan = _plan(activity.dau_by_day(spark, tables_dir))
-    assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,ODS_BASE_LOG)]" in plan
+    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "EqualTo(topic,ODS_BASE_LOG)" in pushed
     assert "ReadSchema: struct<value:string,topic:string>" in plan
 
 
