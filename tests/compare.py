@@ -30,11 +30,15 @@ def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    """Rows of a Spark DataFrame; timestamps travel as epoch microseconds so
+    the session time zone plays no part."""
+    from pyspark.sql import functions as F
+
     cols = df.columns
-    pdf = df.toPandas()
-    for c in pdf.columns:
-        if str(pdf[c].dtype).startswith("datetime64"):
-            pdf[c] = pd.to_datetime(pdf[c], utc=True)
+    stamps = [f.name for f in df.schema.fields if f.dataType.typeName() == "timestamp"]
+    pdf = df.select(*[F.unix_micros(F.col(c)).alias(c) if c in stamps else F.col(c) for c in cols]).toPandas()
+    for c in stamps:
+        pdf[c] = pd.to_datetime(pdf[c].astype("Int64"), unit="us", utc=True)
     return cols, rows_of(pdf, cols)
 
 

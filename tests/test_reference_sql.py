@@ -108,3 +108,14 @@ def test_event_documents_keep_members(spark, tables_dir, duck):
         expected = json.loads(value)
         expected["dt"], expected["hr"] = dt, hr
         assert got[(dt, mid)] == expected
+
+
+@pytest.mark.parametrize("name", ["log_parse", "entries_per_batch", "ingest_day_index", "committed_positions"])
+def test_session_time_zone_plays_no_part(spark, tables_dir, duck, name):
+    fn, sql = CASES[name]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(fn(spark, tables_dir), duck, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
