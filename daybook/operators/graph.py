@@ -14,6 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def frozen(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Persisting first makes the checkpoint write read the cached rows instead
+    of computing the plan a second time.
+    """
+    df = df.persist()
+    cut = df.checkpoint(eager=True)
+    df.unpersist()
+    return cut
+
+
 def min_label_components(links: DataFrame, nodes: DataFrame, left: str = "mid", right: str = "uid",
                          max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
     """(node, label) for every row of ``nodes`` (column ``left``).
@@ -21,17 +33,15 @@ def min_label_components(links: DataFrame, nodes: DataFrame, left: str = "mid",
     ``links`` holds distinct (left, right) edges. Unlinked nodes keep their
     own id. Raises if labels still change after ``max_rounds``.
     """
-    labels = nodes.select(F.col(left).alias("node")).distinct().withColumn("label", F.col("node"))
-    edges = links.select(F.col(left).alias("node"), F.col(right).alias("other")).distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = labels.checkpoint(eager=True)
+    labels = frozen(nodes.select(F.col(left).alias("node")).distinct().withColumn("label", F.col("node")))
+    edges = frozen(links.select(F.col(left).alias("node"), F.col(right).alias("other")).distinct())
     for round_no in range(1, max_rounds + 1):
         other_label = edges.join(labels, on="node").groupBy("other").agg(F.min("label").alias("label"))
         pulled = edges.join(other_label, on="other").groupBy("node").agg(F.min("label").alias("pulled"))
         updated = (labels.join(pulled, on="node", how="left")
                    .select("node", F.least("label", F.coalesce("pulled", "label")).alias("label"),
                            (F.col("pulled") < F.col("label")).alias("moved")))
-        updated = updated.checkpoint(eager=True) if round_no % checkpoint_every == 0 else updated.cache()
+        updated = frozen(updated) if round_no % checkpoint_every == 0 else updated.cache()
         moved = updated.where(F.col("moved")).limit(1).count()
         labels = updated.select("node", "label")
         if moved == 0:

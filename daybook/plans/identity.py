@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.graph import min_label_components
+from daybook.operators.graph import frozen, min_label_components
 from daybook.plans.common import parsed_log
 from daybook.plans.sql import with_parsed
 from daybook.session import checkpoint_root
@@ -33,8 +33,10 @@ def device_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     checkpoint_root(spark)
     valid = parsed_log(spark, tables_dir, distinct=False).where(F.col("ok") & F.col("mid").isNotNull())
-    links = valid.where(F.col("uid").isNotNull()).select("mid", "uid").distinct()
-    labels = min_label_components(links, valid.select("mid"))
+    # One pass over the log: distinct (device, user-or-null) pairs, reused below.
+    pairs = frozen(valid.select("mid", "uid").distinct())
+    links = pairs.where(F.col("uid").isNotNull())
+    labels = min_label_components(links, pairs.select("mid"))
     labels = labels.select(F.col("node").alias("mid"), F.col("label").alias("cluster_mid"))
     devices = labels.groupBy("cluster_mid").agg(F.count(F.lit(1)).alias("cluster_devices"))
     users = (links.join(labels, on="mid").groupBy("cluster_mid")
