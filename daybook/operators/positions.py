@@ -43,13 +43,16 @@ def latest_positions(positions: DataFrame) -> DataFrame:
 def records_from_positions(records: DataFrame, positions: DataFrame, topic: str, group: str) -> DataFrame:
     """Records of ``topic`` at or after the group's position (inclusive start).
 
-    A partition without a position starts at its first record. The position
-    table holds one row per partition, so this join is planned as a
-    broadcast when its measured size allows and as a shuffle join otherwise.
+    A partition without a position starts at its first record. The start
+    table holds one row per partition of the topic, a number set by the
+    topic's configuration rather than by data volume, so it is broadcast:
+    a shuffle join keyed by partition would send every record of a topic
+    partition to one task.
     """
     start = (latest_positions(positions)
              .where((F.col("topic") == topic) & (F.col("group_id") == group))
              .select("partition", F.col("until_offset").alias("_start")))
+    start = F.broadcast(start)
     return (records.where(F.col("topic") == topic)
             .join(start, on="partition", how="left")
             .where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))

@@ -85,8 +85,9 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic: end offset, committed position and distinct offsets still ahead.
 
     Groups meet partitions through an equi-join on the topic name. Offsets at
-    or beyond each position are counted by joining the (small) position rows
-    on partition, so every offset row is tested against one row per group.
+    or beyond each position are counted by joining the position rows (one
+    per group and partition) on partition, so every offset row is tested
+    against one row per group.
     """
     offsets = _log_positions(spark, tables_dir).select("topic", "partition", "offset").distinct()
     ends = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"),
@@ -96,7 +97,9 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = ends.join(groups, on="topic").join(
         latest.select("topic", "group_id", "partition", F.col("until_offset").alias("committed")),
         on=["topic", "group_id", "partition"], how="left")
-    ahead = (offsets.join(latest.select("partition", "group_id", "until_offset"), on="partition")
+    # One row per (group, partition): bounded by configuration, broadcast so
+    # offsets are never shuffled by partition (one task per topic partition).
+    ahead = (offsets.join(F.broadcast(latest.select("partition", "group_id", "until_offset")), on="partition")
              .where(F.col("offset") >= F.col("until_offset"))
              .groupBy("group_id", "partition").agg(F.count(F.lit(1)).alias("ahead")))
     lag = F.when(F.col("committed").isNull(), F.col("n")).otherwise(F.coalesce(F.col("ahead"), F.lit(0)))
@@ -195,13 +198,23 @@ WHERE NOT (r.partition = f.first_partition AND r."offset" = f.first_offset)
 def position_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commits that moved a group's position backwards.
 
-    Commits of one (topic, group, partition) are ordered by time; the window
-    holds one row per commit of that partition, a small stream of rows.
+    Commits of one (topic, group, partition) are ordered by time. The running
+    maximum of earlier commits is split in two so no task orders a whole
+    partition's history: within each UTC day of commits a window over that
+    day alone, and across days a window over one row per day (its maximum).
     """
-    commits = read_positions(spark, tables_dir).distinct()
-    before = (Window.partitionBy("topic", "group_id", "partition")
-              .orderBy("committed_at", "until_offset").rowsBetween(Window.unboundedPreceding, -1))
-    flagged = commits.withColumn("prior_max", F.max("until_offset").over(before))
+    from daybook.functions.timefmt import utc_day
+
+    key = ["topic", "group_id", "partition"]
+    commits = read_positions(spark, tables_dir).distinct().withColumn("day", utc_day(F.col("committed_at")))
+    within = (Window.partitionBy(*key, "day").orderBy("committed_at", "until_offset")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    commits = commits.withColumn("prior_in_day", F.max("until_offset").over(within))
+    days = commits.groupBy(*key, "day").agg(F.max("until_offset").alias("day_max"))
+    earlier = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*key, "day", F.max("day_max").over(earlier).alias("prior_days"))
+    flagged = commits.join(days, on=[*key, "day"]).withColumn(
+        "prior_max", F.greatest("prior_in_day", "prior_days"))
     return (flagged.where(F.col("until_offset") < F.col("prior_max"))
             .select("topic", "group_id", "partition", "committed_at", "until_offset", "batch_id", "prior_max"))
 
