@@ -9,8 +9,11 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. AQE re-plans shuffles and joins at run time
 # and splits skewed partitions (one test device can hold a large share of all
-# records), so nothing in the library hard-codes partition counts.
+# records), so nothing in the library hard-codes partition counts. Streaming
+# dedup state (one key per device and day) lives in RocksDB, off the JVM heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
