@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from daybook.plans import activity, batches, documents, identity, logs, quality, search, stored, topic
+from daybook.plans import activity, batches, clients, documents, identity, logs, quality, search, stored, topic
 from tests.compare import assert_same
 
 CASES = {
@@ -62,6 +62,8 @@ CASES = {
     "dau_daily_misfiled": (stored.dau_daily_misfiled, stored.DAU_DAILY_MISFILED_SQL),
     "dau_backfill": (stored.dau_backfill, stored.DAU_BACKFILL_SQL),
     "dau_incremental_run": (stored.dau_incremental_run, stored.DAU_INCREMENTAL_RUN_SQL),
+    "page_views_by_day": (clients.page_views_by_day, clients.PAGE_VIEWS_BY_DAY_SQL),
+    "new_flag_agreement": (clients.new_flag_agreement, clients.NEW_FLAG_AGREEMENT_SQL),
 }
 
 # The tables with nulls, repeated rows and repeated keys exercise the parser
