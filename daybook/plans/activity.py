@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.firsts import not_seen
-from daybook.plans.common import dau, device_days, entries
+from daybook.plans.common import dau, device_days, entries, shared
 from daybook.plans.sql import with_parsed
 from daybook.sources.tables import DAU_COLUMNS, read_areas, read_dau_daily
 
@@ -109,7 +109,7 @@ def weekly_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each (dt, mid) is fanned out to the seven windows it belongs to (a fixed
     factor of 7, not a pairing of rows), then counted distinct per window end.
     """
-    days = device_days(spark, tables_dir)
+    days = shared(device_days(spark, tables_dir))
     fanned = days.select(F.explode(F.sequence(F.lit(0), F.lit(6))).alias("k"), "dt", "mid")
     fanned = fanned.select(F.date_add(F.to_date("dt"), F.col("k")).cast("string").alias("end_dt"), "mid")
     counts = fanned.groupBy("end_dt").agg(F.count_distinct("mid").alias("devices"))
@@ -137,7 +137,7 @@ SELECT substr(dt, 1, 7) AS month, count(DISTINCT mid) AS devices FROM entries GR
 
 def dau_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's DAU next to the previous calendar day's, with the change."""
-    daily = dau_by_day(spark, tables_dir)
+    daily = shared(dau_by_day(spark, tables_dir))
     prev = daily.select(_next_day(F.col("dt")).alias("dt"), F.col("devices").alias("prev_devices"))
     return (daily.join(prev, on="dt", how="left")
             .select("dt", "devices", "prev_devices", (F.col("devices") - F.col("prev_devices")).alias("change")))
@@ -152,7 +152,7 @@ FROM daily a LEFT JOIN daily b ON CAST(b.dt AS DATE) = CAST(a.dt AS DATE) - 1
 
 def dau_hourly_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and hour 00-23, how many devices had their first entry by then."""
-    per_hour = dau(spark, tables_dir).groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("n"))
+    per_hour = shared(dau(spark, tables_dir).groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("n")))
     days = per_hour.select("dt").distinct()
     grid = days.select("dt", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"))
     grid = grid.select("dt", F.lpad(F.col("h").cast("string"), 2, "0").alias("hr"))
@@ -188,7 +188,7 @@ UNION ALL SELECT 2, NULL, NULL, count(DISTINCT mid) FROM tagged
 
 def next_day_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each day's devices active again the next calendar day."""
-    days = device_days(spark, tables_dir)
+    days = shared(device_days(spark, tables_dir))
     returned = days.select(F.date_sub(F.to_date("dt"), 1).cast("string").alias("dt"), "mid")
     flagged = days.join(returned.withColumn("back", F.lit(1)), on=["dt", "mid"], how="left")
     per_day = flagged.groupBy("dt").agg(F.count(F.lit(1)).alias("active"), F.count("back").alias("retained"))
@@ -208,7 +208,7 @@ GROUP BY a.dt
 
 def retention_cohort_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Of the devices first seen on a day, how many are active 0-7 days later."""
-    days = device_days(spark, tables_dir)
+    days = shared(device_days(spark, tables_dir))
     first = days.groupBy("mid").agg(F.min("dt").alias("cohort_day"))
     offsets = (days.join(first, on="mid")
                .select("cohort_day", F.datediff(F.to_date("dt"), F.to_date("cohort_day")).alias("day_offset"))

@@ -33,8 +33,11 @@ def _first_batch_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _all_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = parsed_log(spark, tables_dir, distinct=False)
-    return rows.select(batch_id(F.col("ingest_ts")).alias("batch_id")).distinct()
+    """Batches holding any record of the log topic; reads only topic and time."""
+    from daybook.sources.tables import LOG_TOPIC, read_log_records
+
+    rows = read_log_records(spark, tables_dir).where(F.col("topic") == LOG_TOPIC)
+    return rows.select(batch_id(F.col("timestamp")).alias("batch_id")).distinct()
 
 
 def entries_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

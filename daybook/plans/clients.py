@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.plans.common import shared
 from daybook.plans.sql import with_parsed
 
 # Members not needed by the DAU path, read only by these reports.
@@ -46,6 +47,7 @@ def new_flag_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     devices sending the client's new-device flag ('1') that day, how many are
     both, and how many flagged devices had entries on an earlier day."""
     valid = _with_client_fields(_valid_with_value(spark, tables_dir)).where(F.col("mid").isNotNull())
+    valid = shared(valid.select("dt", "mid", "is_entry", "is_new"))
     first = (valid.where(F.col("is_entry")).groupBy("mid").agg(F.min("dt").alias("first_dt")))
     flagged = valid.where(F.col("is_new") == "1").select("dt", "mid").distinct()
     flagged = flagged.join(first, on="mid", how="left")

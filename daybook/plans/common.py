@@ -44,3 +44,17 @@ def dau(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
 def device_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (dt, mid) of session entries."""
     return entries(spark, tables_dir, distinct=False).select("dt", "mid").distinct()
+
+
+def shared(df: DataFrame) -> DataFrame:
+    """Materialise a narrow intermediate that a report reads more than once.
+
+    The logs are parsed once; the result (far smaller than the raw text) is
+    written to the shared checkpoint folder, and every branch of the report
+    reads it from there, also after an executor is lost.
+    """
+    from daybook.operators.graph import frozen
+    from daybook.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return frozen(df)

@@ -110,7 +110,9 @@ class DauTableBatch:
                             F.lit(batch_id).alias("batch_id"))
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        records = batch_df.persist()
+        # Parse inside the batch: a batch with few input splits is spread over
+        # the cores first (see parse_records).
+        records = parse_records(batch_df, topic=self.topic, keep_value=True).persist()
         try:
             rejects = records.where(~F.col("ok")).select("partition", "offset", "ingest_ts", "value", "reason",
                                                          F.lit(batch_id).alias("batch_id"))
@@ -133,18 +135,19 @@ class DauTableBatch:
 
 def dau_table_stream(records: DataFrame, positions: DataFrame | None, paths: TablePaths,
                      batch_fn: BatchFn) -> DataStreamWriter:
-    """The flagship dataflow up to its sink: records of the topic from the
-    stored positions, parsed once, handed to ``batch_fn`` per micro-batch.
+    """The flagship dataflow up to its sink: raw records of the topic from the
+    stored positions, handed to ``batch_fn`` per micro-batch, which parses
+    them once.
 
     ``positions`` (committed positions, a static table) sets each
     partition's start; it is joined to the stream on partition and is tiny.
     """
     topic = getattr(batch_fn, "topic", LOG_TOPIC)
     group = getattr(batch_fn, "group", "dau_app_group")
+    records = records.where(F.col("topic") == F.lit(topic))
     if positions is not None:
         records = pos.records_from_positions(records, positions, topic, group)
-    parsed = parse_records(records, topic=topic, keep_value=True)
-    return parsed.writeStream.foreachBatch(batch_fn)
+    return records.writeStream.foreachBatch(batch_fn)
 
 
 def run_dau_table(spark: SparkSession, records: DataFrame, positions: DataFrame | None, paths: TablePaths,
@@ -182,7 +185,8 @@ class MergeBatch:
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         from daybook.plans.stored import MERGE_COLUMNS, merge_first_entries
 
-        entries = with_day_hour(batch_df.where(F.col("ok") & F.col("is_entry")), self.tz)
+        parsed = parse_records(batch_df)
+        entries = with_day_hour(parsed.where(F.col("ok") & F.col("is_entry")), self.tz)
         firsts = first_per_key(entries, KEY, WINNER_ORDER, ["uid", "ar", "ch", "vc", "hr"]).persist()
         try:
             if not firsts.isEmpty():
@@ -192,7 +196,8 @@ class MergeBatch:
 
 
 def merge_stream(records: DataFrame, batch_fn: BatchFn) -> DataStreamWriter:
-    return parse_records(records).writeStream.foreachBatch(batch_fn)
+    """Raw records to ``batch_fn``, which parses each micro-batch."""
+    return records.writeStream.foreachBatch(batch_fn)
 
 
 class CountsBatch:
