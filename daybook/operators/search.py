@@ -31,3 +31,10 @@ def page(df: DataFrame, order: Sequence[F.Column], start: int, size: int, number
         return top.offset(start)
     numbered = top.withColumn(number_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
     return numbered.where(F.col(number_col) > start)
+
+
+def select_fields(df: DataFrame, includes: Sequence[str] | None = None,
+                  excludes: Sequence[str] | None = None) -> DataFrame:
+    """Keep the ``includes`` columns (all when None), then drop ``excludes``."""
+    out = df.select(*includes) if includes else df
+    return out.drop(*excludes) if excludes else out

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.text import highlight, tokens
-from daybook.operators.search import match, page, sort_keys
+from daybook.operators.search import match, page, select_fields, sort_keys
 from daybook.operators.tables import append_rows
 from daybook.session import run_folder
 from daybook.sources.tables import read_movies, read_table
@@ -102,7 +102,7 @@ GROUP BY token, id
 def movie_search_demo(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The original demo request: first page of two, name and score only."""
     hits = search_match(spark, tables_dir, DEMO_QUERY)
-    return page(hits, sort_keys("doubanScore", "id"), 0, 2).select("name", "doubanScore")
+    return select_fields(page(hits, sort_keys("doubanScore", "id"), 0, 2), ["name", "doubanScore"])
 
 
 MOVIE_SEARCH_DEMO_SQL = f"""
