@@ -29,10 +29,12 @@ def spread_small_scan(records: DataFrame) -> DataFrame:
     """
     if records.isStreaming:
         return records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
-        return records.repartition(cores)
-    return records
+    try:
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        splits = records.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+        return records
+    return records.repartition(cores) if splits < cores else records
 
 
 def parse_records(records: DataFrame, topic: str = LOG_TOPIC, keep_value: bool = False) -> DataFrame:
