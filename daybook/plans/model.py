@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.plans.common import entries
+from daybook.plans.common import entries, shared
 
 FEATURES = ["active_1d_before", "active_3d", "active_7d", "active_14d", "days_known", "entries_today",
             "log_entries_7d", "first_hour"]
@@ -54,6 +54,8 @@ def next_day_return_model(spark: SparkSession, tables_dir: str, train_from: str
     """p_return for every active (dt, mid) with dt in [score_from, score_to]."""
     feats = device_day_features(spark, tables_dir).withColumn("entries_today", F.col("entries_today").cast("double"))
     feats = feats.withColumn("first_hour", F.col("first_hour").cast("double"))
+    # Scaling, training and scoring each pass over the rows: parse the logs once.
+    feats = shared(feats.where(F.col("dt").between(train_from, score_to)))
     train = feats.where(F.col("dt").between(train_from, train_to))
     score = feats.where(F.col("dt").between(score_from, score_to))
     pipeline = Pipeline(stages=[
