@@ -60,3 +60,17 @@ def test_backfill_twice_gives_same_table(spark, tables_dir, tmp_path):
     assert sorted(map(tuple, b.table.collect()), key=str) == rows
     assert b.rows_per_day.agg(F.sum("rows")).first()[0] == len(rows)
     assert b.quarantine.count() > 0
+
+
+def test_command_line_stream_job(spark, small_dir, tmp_path):
+    from daybook import jobs
+
+    t = str(tmp_path)
+    jobs.main(["dau-stream", "--landing", small_dir, "--glob", "log_records.parquet", "--positions", small_dir,
+               "--table", f"{t}/table", "--quarantine", f"{t}/q", "--commits", f"{t}/c", "--checkpoint", f"{t}/ck",
+               "--trigger", "now"])
+    from daybook.streaming.pipelines import read_stream_table
+
+    table = read_stream_table(spark, f"{t}/table")
+    run = stored.incremental_run(spark, small_dir, str(tmp_path / "dau"), str(tmp_path / "commits"))
+    assert sorted((r["dt"], r["mid"]) for r in table.collect()) == sorted((r["dt"], r["mid"]) for r in run.rows.collect())
