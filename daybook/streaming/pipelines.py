@@ -2,8 +2,8 @@
 and continuously updated device counts.
 
 Every job runs one micro-batch query with a checkpoint. Jobs that write
-several outputs do so in ``foreachBatch`` in a fixed order (data, then
-quarantine, then consumer positions) and make each write idempotent by
+several outputs do so in ``foreachBatch`` in a fixed order (quarantine and
+data first, consumer positions last) and make each write idempotent by
 overwriting only partitions that belong to the batch, so a batch replayed
 after a failure replaces its own output and nothing else.
 """
