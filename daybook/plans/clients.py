@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 from daybook.plans.common import shared
 from daybook.plans.sql import with_parsed
 
-# Members not needed by the DAU path, read only by these reports.
-CLIENT_SCHEMA = "common STRUCT<is_new STRING>, page STRUCT<page_id STRING>"
+# Members not needed by the DAU path, read only by these reports. Error
+# messages are not read, only the error code, so long texts are skipped.
+CLIENT_SCHEMA = ("common STRUCT<is_new STRING>, page STRUCT<page_id STRING>, err STRUCT<error_code STRING>, "
+                 "start STRUCT<entry STRING, loading_time STRING>")
 
 
 def _with_client_fields(rows: DataFrame) -> DataFrame:
     """Valid events with page_id and is_new (the parse of the DAU path stays narrow)."""
     raw = rows.withColumn("_c", F.from_json(F.col("value"), CLIENT_SCHEMA, {"allowSingleQuotes": "false"}))
-    return raw.withColumn("page_id", F.col("_c.page.page_id")).withColumn("is_new", F.col("_c.common.is_new")).drop("_c")
+    return raw.select(
+        "*", F.col("_c.page.page_id").alias("page_id"), F.col("_c.common.is_new").alias("is_new"),
+        F.col("_c.err").isNotNull().alias("has_err"), F.col("_c.start").isNotNull().alias("is_start"),
+        F.col("_c.start.entry").alias("start_entry"),
+        F.col("_c.start.loading_time").try_cast("bigint").alias("loading_ms"),
+    ).drop("_c")
 
 
 def _valid_with_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +80,36 @@ SELECT coalesce(a.dt, b.dt) AS dt, coalesce(a.first_seen, 0) AS first_seen, coal
        coalesce(b.both, 0) AS both, coalesce(b.flagged_but_seen, 0) AS flagged_but_seen
 FROM per_first a FULL OUTER JOIN per_flag b ON a.dt = b.dt
 """)
+
+
+def error_rate_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day and app version: valid records, those carrying an error
+    object, and the error rate, to spot a bad release."""
+    rows = _with_client_fields(_valid_with_value(spark, tables_dir))
+    per = rows.groupBy("dt", "vc").agg(F.count(F.lit(1)).alias("records"),
+                                       F.count(F.when(F.col("has_err"), 1)).alias("errors"))
+    return per.withColumn("error_rate", F.col("errors") / F.col("records"))
+
+
+ERROR_RATE_BY_VERSION_SQL = with_parsed("""
+SELECT dt, vc, count(*) AS records, count(*) FILTER (WHERE try(json_type(value, '$.err')) = 'OBJECT') AS errors,
+       count(*) FILTER (WHERE try(json_type(value, '$.err')) = 'OBJECT') / count(*) AS error_rate
+FROM events GROUP BY ALL
+""")
+
+
+def start_loading_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """App starts per event day and entry kind (icon, notice, install, ...),
+    with the average and largest loading time in milliseconds."""
+    rows = _with_client_fields(_valid_with_value(spark, tables_dir)).where(F.col("is_start"))
+    return rows.groupBy("dt", "start_entry").agg(
+        F.count(F.lit(1)).alias("starts"), F.avg("loading_ms").alias("avg_loading_ms"),
+        F.max("loading_ms").alias("max_loading_ms"))
+
+
+START_LOADING_BY_DAY_SQL = with_parsed("""
+SELECT dt, try(json_extract_string(value, '$.start.entry')) AS start_entry, count(*) AS starts,
+       avg(TRY_CAST(try(json_extract_string(value, '$.start.loading_time')) AS BIGINT)) AS avg_loading_ms,
+       max(TRY_CAST(try(json_extract_string(value, '$.start.loading_time')) AS BIGINT)) AS max_loading_ms
+FROM events WHERE try(json_type(value, '$.start')) = 'OBJECT' GROUP BY ALL
+""")

@@ -64,6 +64,8 @@ CASES = {
     "dau_incremental_run": (stored.dau_incremental_run, stored.DAU_INCREMENTAL_RUN_SQL),
     "page_views_by_day": (clients.page_views_by_day, clients.PAGE_VIEWS_BY_DAY_SQL),
     "new_flag_agreement": (clients.new_flag_agreement, clients.NEW_FLAG_AGREEMENT_SQL),
+    "error_rate_by_version": (clients.error_rate_by_version, clients.ERROR_RATE_BY_VERSION_SQL),
+    "start_loading_by_day": (clients.start_loading_by_day, clients.START_LOADING_BY_DAY_SQL),
 }
 
 # The tables with nulls, repeated rows and repeated keys exercise the parser
