@@ -113,3 +113,28 @@ SELECT dt, try(json_extract_string(value, '$.start.entry')) AS start_entry, coun
        max(TRY_CAST(try(json_extract_string(value, '$.start.loading_time')) AS BIGINT)) AS max_loading_ms
 FROM events WHERE try(json_type(value, '$.start')) = 'OBJECT' GROUP BY ALL
 """)
+
+
+def dau_by_os_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily active devices per operating system and brand, both taken from
+    each device's first session entry of the day (as the DAU record)."""
+    from daybook.operators.events import parse_records, session_entries, valid_events
+    from daybook.operators.firsts import first_per_key
+    from daybook.sources.tables import read_log_records
+
+    entries = session_entries(valid_events(parse_records(read_log_records(spark, tables_dir), keep_value=True)))
+    device = F.from_json(F.col("value"), "common STRUCT<os STRING, ba STRING>", {"allowSingleQuotes": "false"})
+    entries = entries.withColumn("_d", device).select("dt", "mid", "ts", "partition", "offset",
+                                                      F.col("_d.common.os").alias("os"),
+                                                      F.col("_d.common.ba").alias("ba"))
+    firsts = first_per_key(entries, ["dt", "mid"], ["ts", "partition", "offset"], ["os", "ba"])
+    return firsts.groupBy("dt", "os", "ba").agg(F.count(F.lit(1)).alias("devices"))
+
+
+DAU_BY_OS_BRAND_SQL = with_parsed("""
+SELECT dt, os, ba, count(*) AS devices FROM (
+  SELECT dt, mid, try(json_extract_string(value, '$.common.os')) AS os,
+         try(json_extract_string(value, '$.common.ba')) AS ba FROM entries
+  QUALIFY row_number() OVER (PARTITION BY dt, mid ORDER BY ts, partition, "offset") = 1)
+GROUP BY ALL
+""")

@@ -67,6 +67,7 @@ CASES = {
     "new_flag_agreement": (clients.new_flag_agreement, clients.NEW_FLAG_AGREEMENT_SQL),
     "error_rate_by_version": (clients.error_rate_by_version, clients.ERROR_RATE_BY_VERSION_SQL),
     "start_loading_by_day": (clients.start_loading_by_day, clients.START_LOADING_BY_DAY_SQL),
+    "dau_by_os_brand": (clients.dau_by_os_brand, clients.DAU_BY_OS_BRAND_SQL),
 }
 
 # The tables with nulls, repeated rows and repeated keys exercise the parser
