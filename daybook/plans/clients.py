@@ -138,3 +138,43 @@ SELECT dt, os, ba, count(*) AS devices FROM (
   QUALIFY row_number() OVER (PARTITION BY dt, mid ORDER BY ts, partition, "offset") = 1)
 GROUP BY ALL
 """)
+
+
+def session_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and event day, each session: its number (1, 2, ... in order
+    of entries), start time, pages viewed and summed page durations.
+
+    A session runs from a session entry to the next entry of the same device
+    and day, in (ts, partition, offset) order; page views before a day's
+    first entry continue an earlier session and are not counted. Sessions
+    are numbered inside (device, day, hour) blocks plus a prefix count of
+    entries from the earlier hours (at most 24 rows per device and day), so
+    a very active device never puts its whole day in one task.
+    """
+    from pyspark.sql import Window
+
+    rows = _valid_with_value(spark, tables_dir).where(F.col("has_page") & F.col("mid").isNotNull())
+    timed = F.from_json(F.col("value"), "page STRUCT<during_time STRING>", {"allowSingleQuotes": "false"})
+    rows = rows.select("dt", "hr", "mid", "ts", "partition", "offset", F.col("is_entry").cast("int").alias("e"),
+                       timed["page"]["during_time"].try_cast("bigint").alias("during_ms"))
+    rows = shared(rows)
+    blocks = rows.groupBy("mid", "dt", "hr").agg(F.sum("e").alias("n"))
+    earlier = Window.partitionBy("mid", "dt").orderBy("hr").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("mid", "dt", "hr", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("prior"))
+    inside = (Window.partitionBy("mid", "dt", "hr").orderBy("ts", "partition", "offset")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    numbered = rows.withColumn("within", F.sum("e").over(inside)).join(blocks, on=["mid", "dt", "hr"])
+    numbered = numbered.withColumn("session", (F.col("prior") + F.col("within")).cast("int"))
+    return (numbered.where(F.col("session") > 0).groupBy("dt", "mid", "session")
+            .agg(F.min("ts").alias("start_ts"), F.count(F.lit(1)).alias("pages"),
+                 F.sum("during_ms").alias("during_ms")))
+
+
+SESSION_LENGTHS_SQL = with_parsed("""
+SELECT dt, mid, session, min(ts) AS start_ts, count(*) AS pages, sum(during_ms) AS during_ms FROM (
+  SELECT dt, mid, ts, TRY_CAST(try(json_extract_string(value, '$.page.during_time')) AS BIGINT) AS during_ms,
+         CAST(sum(CAST(is_entry AS INTEGER)) OVER (PARTITION BY mid, dt ORDER BY ts, partition, "offset"
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS session
+  FROM events WHERE has_page AND mid IS NOT NULL)
+WHERE session > 0 GROUP BY dt, mid, session
+""")

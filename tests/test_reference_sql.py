@@ -68,11 +68,12 @@ CASES = {
     "error_rate_by_version": (clients.error_rate_by_version, clients.ERROR_RATE_BY_VERSION_SQL),
     "start_loading_by_day": (clients.start_loading_by_day, clients.START_LOADING_BY_DAY_SQL),
     "dau_by_os_brand": (clients.dau_by_os_brand, clients.DAU_BY_OS_BRAND_SQL),
+    "session_lengths": (clients.session_lengths, clients.SESSION_LENGTHS_SQL),
 }
 
 # The tables with nulls, repeated rows and repeated keys exercise the parser
 # and every report that counts or deduplicates.
-ODD_CASES = ["log_parse", "log_rejects", "session_entries", "dau_records", "entries_per_batch", "keyed_upsert",
+ODD_CASES = ["session_lengths", "log_parse", "log_rejects", "session_entries", "dau_records", "entries_per_batch", "keyed_upsert",
              "replayed_records", "producer_duplicates", "dau_daily_reconcile", "search_highlight", "consumer_lag"]
 
 
