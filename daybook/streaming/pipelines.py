@@ -43,12 +43,16 @@ BatchFn = Callable[[DataFrame, int], None]
 
 @dataclass
 class TablePaths:
-    """Folders of one streaming DAU job; all must be on shared storage."""
+    """Folders of one streaming DAU job; all must be on shared storage.
+
+    ``written`` (optional) receives rows written per micro-batch and day.
+    """
 
     table: str
     quarantine: str
     commits: str
     checkpoint: str
+    written: str | None = None
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = "5 seconds") -> StreamingQuery:
@@ -74,7 +78,8 @@ class DauTableBatch:
     3. Keys already written by earlier batches are dropped: the table is the
        per-day device state, so a device counts as seen exactly when its
        write has been committed. Only the touched days' keys are read.
-    4. New rows are written into (dt, batch_id) partitions.
+    4. New rows are written into (dt, batch_id) partitions, and their count
+       per day into ``paths.written`` when given.
     5. Only then, the batch's per-partition end offsets are committed.
 
     A replay of the batch (after a failed write, or a stop before the
@@ -119,6 +124,9 @@ class DauTableBatch:
             overwrite_partitions(rejects, self.paths.quarantine, ["batch_id"])
             rows = self.new_rows(records, batch_id).persist()
             overwrite_partitions(rows, self.paths.table, ["dt", "batch_id"])
+            if self.paths.written:
+                written = rows.groupBy("dt", "batch_id").agg(F.count(F.lit(1)).alias("rows"))
+                overwrite_partitions(written, self.paths.written, ["batch_id"])
             if self.console_rows:
                 rows.show(self.console_rows, truncate=False)
             rows.unpersist()
