@@ -178,3 +178,51 @@ SELECT dt, mid, session, min(ts) AS start_ts, count(*) AS pages, sum(during_ms)
   FROM events WHERE has_page AND mid IS NOT NULL)
 WHERE session > 0 GROUP BY dt, mid, session
 """)
+
+
+# The purchase path, in order.
+FUNNEL_PAGES = ["home", "good_detail", "cart", "payment"]
+
+
+def page_funnel_by_day(spark: SparkSession, tables_dir: str, pages: list[str] | None = None) -> DataFrame:
+    """Per event day, devices that reached each page of a path in order.
+
+    For each device and day, step 1 is its first view of the first page;
+    step k is its first view of page k after step k-1, in (ts, partition,
+    offset) order. Each step is a partial minimum per (dt, mid) joined to the
+    previous step (one row per key), so no device's day is gathered in one
+    task. Columns: dt, step (1-based), page, devices.
+    """
+    pages = pages or FUNNEL_PAGES
+    rows = _with_client_fields(_valid_with_value(spark, tables_dir)).where(
+        F.col("has_page") & F.col("mid").isNotNull() & F.col("page_id").isin(*pages))
+    rows = shared(rows.select("dt", "mid", "page_id", F.struct("ts", "partition", "offset").alias("pos")))
+    key = ["dt", "mid"]
+    reached = rows.where(F.col("page_id") == pages[0]).groupBy(*key).agg(F.min("pos").alias("at"))
+    counts = [reached.groupBy("dt").agg(F.count(F.lit(1)).alias("devices")).withColumn("step", F.lit(1))]
+    for step, page in enumerate(pages[1:], start=2):
+        later = rows.where(F.col("page_id") == page).join(reached, on=key).where(F.col("pos") > F.col("at"))
+        reached = later.groupBy(*key).agg(F.min("pos").alias("at"))
+        counts.append(reached.groupBy("dt").agg(F.count(F.lit(1)).alias("devices")).withColumn("step", F.lit(step)))
+    out = counts[0]
+    for part in counts[1:]:
+        out = out.unionByName(part)
+    names = F.array(*[F.lit(p) for p in pages])
+    return out.select("dt", F.col("step").cast("int").alias("step"), names[F.col("step") - 1].alias("page"), "devices")
+
+
+PAGE_FUNNEL_BY_DAY_SQL = with_parsed("""
+, v AS (SELECT dt, mid, try(json_extract_string(value, '$.page.page_id')) AS page_id, ts, partition, "offset"
+        FROM events WHERE has_page AND mid IS NOT NULL),
+s1 AS (SELECT dt, mid, min((ts, partition, "offset")) AS at FROM v WHERE page_id = 'home' GROUP BY dt, mid),
+s2 AS (SELECT v.dt, v.mid, min((v.ts, v.partition, v."offset")) AS at FROM v JOIN s1 USING (dt, mid)
+       WHERE v.page_id = 'good_detail' AND (v.ts, v.partition, v."offset") > s1.at GROUP BY v.dt, v.mid),
+s3 AS (SELECT v.dt, v.mid, min((v.ts, v.partition, v."offset")) AS at FROM v JOIN s2 USING (dt, mid)
+       WHERE v.page_id = 'cart' AND (v.ts, v.partition, v."offset") > s2.at GROUP BY v.dt, v.mid),
+s4 AS (SELECT v.dt, v.mid, min((v.ts, v.partition, v."offset")) AS at FROM v JOIN s3 USING (dt, mid)
+       WHERE v.page_id = 'payment' AND (v.ts, v.partition, v."offset") > s3.at GROUP BY v.dt, v.mid)
+SELECT dt, 1 AS step, 'home' AS page, count(*) AS devices FROM s1 GROUP BY dt
+UNION ALL SELECT dt, 2, 'good_detail', count(*) FROM s2 GROUP BY dt
+UNION ALL SELECT dt, 3, 'cart', count(*) FROM s3 GROUP BY dt
+UNION ALL SELECT dt, 4, 'payment', count(*) FROM s4 GROUP BY dt
+""")

@@ -69,6 +69,7 @@ CASES = {
     "start_loading_by_day": (clients.start_loading_by_day, clients.START_LOADING_BY_DAY_SQL),
     "dau_by_os_brand": (clients.dau_by_os_brand, clients.DAU_BY_OS_BRAND_SQL),
     "session_lengths": (clients.session_lengths, clients.SESSION_LENGTHS_SQL),
+    "page_funnel_by_day": (clients.page_funnel_by_day, clients.PAGE_FUNNEL_BY_DAY_SQL),
 }
 
 # The tables with nulls, repeated rows and repeated keys exercise the parser
