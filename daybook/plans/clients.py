@@ -226,3 +226,29 @@ UNION ALL SELECT dt, 2, 'good_detail', count(*) FROM s2 GROUP BY dt
 UNION ALL SELECT dt, 3, 'cart', count(*) FROM s3 GROUP BY dt
 UNION ALL SELECT dt, 4, 'payment', count(*) FROM s4 GROUP BY dt
 """)
+
+
+DISPLAYS_SCHEMA = "displays ARRAY<STRUCT<display_type STRING, item STRING, item_type STRING>>"
+
+
+def display_impressions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day and displayed item (type, item, display kind):
+    impressions from the ``displays`` arrays of valid page logs, and the
+    distinct devices that saw them. Each array element is one impression;
+    copies of a record count once."""
+    rows = _valid_with_value(spark, tables_dir).where(F.col("has_page"))
+    shown = F.from_json(F.col("value"), DISPLAYS_SCHEMA, {"allowSingleQuotes": "false"})["displays"]
+    items = rows.select("dt", "mid", F.explode(shown).alias("d"))
+    return (items.groupBy("dt", F.col("d.item_type").alias("item_type"), F.col("d.item").alias("item"),
+                          F.col("d.display_type").alias("display_type"))
+            .agg(F.count(F.lit(1)).alias("impressions"), F.count_distinct("mid").alias("devices")))
+
+
+DISPLAY_IMPRESSIONS_BY_DAY_SQL = with_parsed("""
+SELECT dt, d.item_type AS item_type, d.item AS item, d.display_type AS display_type, count(*) AS impressions,
+       count(DISTINCT mid) AS devices
+FROM (SELECT dt, mid, unnest(from_json(json_extract(value, '$.displays'),
+        '[{"display_type":"VARCHAR","item":"VARCHAR","item_type":"VARCHAR"}]')) AS d
+      FROM events WHERE has_page AND try(json_type(value, '$.displays')) = 'ARRAY')
+GROUP BY ALL
+""")

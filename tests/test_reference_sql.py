@@ -70,6 +70,7 @@ CASES = {
     "dau_by_os_brand": (clients.dau_by_os_brand, clients.DAU_BY_OS_BRAND_SQL),
     "session_lengths": (clients.session_lengths, clients.SESSION_LENGTHS_SQL),
     "page_funnel_by_day": (clients.page_funnel_by_day, clients.PAGE_FUNNEL_BY_DAY_SQL),
+    "display_impressions_by_day": (clients.display_impressions_by_day, clients.DISPLAY_IMPRESSIONS_BY_DAY_SQL),
 }
 
 # The tables with nulls, repeated rows and repeated keys exercise the parser
