@@ -252,3 +252,56 @@ FROM (SELECT dt, mid, unnest(from_json(json_extract(value, '$.displays'),
       FROM events WHERE has_page AND try(json_type(value, '$.displays')) = 'ARRAY')
 GROUP BY ALL
 """)
+
+
+# Device attributes whose changes are tracked.
+TRACKED_FIELDS = ["uid", "vc", "ar"]
+
+
+def device_attribute_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each change of a device's user, app version or area from its previous
+    valid record, in (ts, partition, offset) order: mid, dt and ts of the
+    changing record, the field, its old and new value (nulls compared as
+    values, so a login from no user to a user is a change).
+
+    Records are compared inside (device, day) blocks with ``lag``; each
+    block's first record is compared with the previous block's last one
+    through a table with one row per device and day, so no task orders a
+    device's whole history.
+    """
+    from pyspark.sql import Window
+
+    rows = _valid_with_value(spark, tables_dir).where(F.col("mid").isNotNull())
+    rows = shared(rows.select("mid", "dt", "ts", "partition", "offset", *TRACKED_FIELDS))
+    order = ["ts", "partition", "offset"]
+    inside = Window.partitionBy("mid", "dt").orderBy(*order)
+    within = rows.select("mid", "dt", "ts", *[F.col(c).alias(f"new_{c}") for c in TRACKED_FIELDS],
+                         *[F.lag(c).over(inside).alias(f"old_{c}") for c in TRACKED_FIELDS],
+                         (F.row_number().over(inside) > 1).alias("has_prev"))
+    within = within.where(F.col("has_prev")).drop("has_prev")
+    ends = rows.groupBy("mid", "dt").agg(F.min(F.struct(*order, *TRACKED_FIELDS)).alias("first"),
+                                         F.max(F.struct(*order, *TRACKED_FIELDS)).alias("last"))
+    previous = Window.partitionBy("mid").orderBy("dt")
+    across = ends.select("mid", "dt", "first", F.lag("last").over(previous).alias("prev")).where(F.col("prev").isNotNull())
+    across = across.select("mid", "dt", F.col("first.ts").alias("ts"),
+                           *[F.col(f"first.{c}").alias(f"new_{c}") for c in TRACKED_FIELDS],
+                           *[F.col(f"prev.{c}").alias(f"old_{c}") for c in TRACKED_FIELDS])
+    pairs = within.unionByName(across)
+    changes = [pairs.where(~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))).select(
+        "mid", "dt", "ts", F.lit(c).alias("field"), F.col(f"old_{c}").alias("old_value"),
+        F.col(f"new_{c}").alias("new_value")) for c in TRACKED_FIELDS]
+    out = changes[0]
+    for part in changes[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+DEVICE_ATTRIBUTE_CHANGES_SQL = with_parsed("""
+, o AS (SELECT mid, dt, ts, uid, vc, ar,
+               lag(uid) OVER w AS p_uid, lag(vc) OVER w AS p_vc, lag(ar) OVER w AS p_ar,
+               row_number() OVER w AS n
+        FROM events WHERE mid IS NOT NULL WINDOW w AS (PARTITION BY mid ORDER BY ts, partition, "offset"))
+SELECT mid, dt, ts, 'uid' AS field, p_uid AS old_value, uid AS new_value FROM o WHERE n > 1 AND p_uid IS DISTINCT FROM uid
+UNION ALL SELECT mid, dt, ts, 'vc', p_vc, vc FROM o WHERE n > 1 AND p_vc IS DISTINCT FROM vc
+UNION ALL SELECT mid, dt, ts, 'ar', p_ar, ar FROM o WHERE n > 1 AND p_ar IS DISTINCT FROM ar
+""")

@@ -71,11 +71,12 @@ CASES = {
     "session_lengths": (clients.session_lengths, clients.SESSION_LENGTHS_SQL),
     "page_funnel_by_day": (clients.page_funnel_by_day, clients.PAGE_FUNNEL_BY_DAY_SQL),
     "display_impressions_by_day": (clients.display_impressions_by_day, clients.DISPLAY_IMPRESSIONS_BY_DAY_SQL),
+    "device_attribute_changes": (clients.device_attribute_changes, clients.DEVICE_ATTRIBUTE_CHANGES_SQL),
 }
 
 # The tables with nulls, repeated rows and repeated keys exercise the parser
 # and every report that counts or deduplicates.
-ODD_CASES = ["session_lengths", "log_parse", "log_rejects", "session_entries", "dau_records", "entries_per_batch", "keyed_upsert",
+ODD_CASES = ["session_lengths", "device_attribute_changes", "log_parse", "log_rejects", "session_entries", "dau_records", "entries_per_batch", "keyed_upsert",
              "replayed_records", "producer_duplicates", "dau_daily_reconcile", "search_highlight", "consumer_lag"]
 
 
