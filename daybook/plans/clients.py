@@ -305,3 +305,28 @@ SELECT mid, dt, ts, 'uid' AS field, p_uid AS old_value, uid AS new_value FROM o
 UNION ALL SELECT mid, dt, ts, 'vc', p_vc, vc FROM o WHERE n > 1 AND p_vc IS DISTINCT FROM vc
 UNION ALL SELECT mid, dt, ts, 'ar', p_ar, ar FROM o WHERE n > 1 AND p_ar IS DISTINCT FROM ar
 """)
+
+
+def ad_open_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day and opening ad: app starts that showed it, how many
+    skipped it (a positive ``open_ad_skip_ms``) and the average time it was
+    shown (``open_ad_ms``)."""
+    starts = _valid_with_value(spark, tables_dir)
+    ad = F.from_json(F.col("value"), "start STRUCT<open_ad_id STRING, open_ad_ms STRING, open_ad_skip_ms STRING>",
+                     {"allowSingleQuotes": "false"})["start"]
+    rows = starts.select("dt", ad["open_ad_id"].alias("open_ad_id"),
+                         ad["open_ad_ms"].try_cast("bigint").alias("ad_ms"),
+                         ad["open_ad_skip_ms"].try_cast("bigint").alias("skip_ms")).where(F.col("open_ad_id").isNotNull())
+    return rows.groupBy("dt", "open_ad_id").agg(
+        F.count(F.lit(1)).alias("starts"), F.count(F.when(F.col("skip_ms") > 0, 1)).alias("skipped"),
+        F.avg("ad_ms").alias("avg_ad_ms"))
+
+
+AD_OPEN_OUTCOMES_SQL = with_parsed("""
+SELECT dt, open_ad_id, count(*) AS starts, count(*) FILTER (WHERE skip_ms > 0) AS skipped, avg(ad_ms) AS avg_ad_ms
+FROM (SELECT dt, try(json_extract_string(value, '$.start.open_ad_id')) AS open_ad_id,
+             TRY_CAST(try(json_extract_string(value, '$.start.open_ad_ms')) AS BIGINT) AS ad_ms,
+             TRY_CAST(try(json_extract_string(value, '$.start.open_ad_skip_ms')) AS BIGINT) AS skip_ms
+      FROM events WHERE try(json_type(value, '$.start')) = 'OBJECT')
+WHERE open_ad_id IS NOT NULL GROUP BY ALL
+""")

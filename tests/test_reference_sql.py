@@ -72,6 +72,7 @@ CASES = {
     "page_funnel_by_day": (clients.page_funnel_by_day, clients.PAGE_FUNNEL_BY_DAY_SQL),
     "display_impressions_by_day": (clients.display_impressions_by_day, clients.DISPLAY_IMPRESSIONS_BY_DAY_SQL),
     "device_attribute_changes": (clients.device_attribute_changes, clients.DEVICE_ATTRIBUTE_CHANGES_SQL),
+    "ad_open_outcomes": (clients.ad_open_outcomes, clients.AD_OPEN_OUTCOMES_SQL),
 }
 
 # The tables with nulls, repeated rows and repeated keys exercise the parser
