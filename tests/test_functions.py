@@ -33,6 +33,16 @@ def test_utc_day_of_a_timestamp(spark):
 def test_kafka_starting_offsets_json():
     text = kafka_starting_offsets("ODS_BASE_LOG", {1: 20, 0: 10})
     assert json.loads(text) == {"ODS_BASE_LOG": {"0": 10, "1": 20}}
+    text = kafka_starting_offsets("ODS_BASE_LOG", {2: 7}, partitions=4)
+    assert json.loads(text) == {"ODS_BASE_LOG": {"0": -1, "1": -1, "2": 7, "3": -1}}
+
+
+def test_committed_offsets_from_stored_commits(spark, small_dir):
+    from daybook.sources.streams import committed_offsets
+    from daybook.sources.tables import read_positions
+
+    got = committed_offsets(read_positions(spark, small_dir), "ODS_BASE_LOG", "dau_app_group")
+    assert got and all(isinstance(p, int) and o > 0 for p, o in got.items())
 
 
 def test_select_fields(spark):
