@@ -330,3 +330,26 @@ FROM (SELECT dt, try(json_extract_string(value, '$.start.open_ad_id')) AS open_a
       FROM events WHERE try(json_type(value, '$.start')) = 'OBJECT')
 WHERE open_ad_id IS NOT NULL GROUP BY ALL
 """)
+
+
+ACTIONS_SCHEMA = "actions ARRAY<STRUCT<action_id STRING, item STRING, item_type STRING>>"
+
+
+def action_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day and action (favourite, cart add, ...): actions from the
+    ``actions`` arrays of valid page logs and the distinct devices taking
+    them. Each array element is one action; copies of a record count once."""
+    rows = _valid_with_value(spark, tables_dir).where(F.col("has_page"))
+    taken = F.from_json(F.col("value"), ACTIONS_SCHEMA, {"allowSingleQuotes": "false"})["actions"]
+    items = rows.select("dt", "mid", F.explode(taken).alias("a"))
+    return (items.groupBy("dt", F.col("a.action_id").alias("action_id"))
+            .agg(F.count(F.lit(1)).alias("actions"), F.count_distinct("mid").alias("devices")))
+
+
+ACTION_COUNTS_BY_DAY_SQL = with_parsed("""
+SELECT dt, a.action_id AS action_id, count(*) AS actions, count(DISTINCT mid) AS devices
+FROM (SELECT dt, mid, unnest(from_json(json_extract(value, '$.actions'),
+        '[{"action_id":"VARCHAR","item":"VARCHAR","item_type":"VARCHAR"}]')) AS a
+      FROM events WHERE has_page AND try(json_type(value, '$.actions')) = 'ARRAY')
+GROUP BY ALL
+""")

@@ -73,6 +73,7 @@ CASES = {
     "display_impressions_by_day": (clients.display_impressions_by_day, clients.DISPLAY_IMPRESSIONS_BY_DAY_SQL),
     "device_attribute_changes": (clients.device_attribute_changes, clients.DEVICE_ATTRIBUTE_CHANGES_SQL),
     "ad_open_outcomes": (clients.ad_open_outcomes, clients.AD_OPEN_OUTCOMES_SQL),
+    "action_counts_by_day": (clients.action_counts_by_day, clients.ACTION_COUNTS_BY_DAY_SQL),
 }
 
 # The tables with nulls, repeated rows and repeated keys exercise the parser
