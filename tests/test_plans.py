@@ -31,3 +31,19 @@ def test_first_entry_is_partially_aggregated(spark, tables_dir):
 def test_top_devices_limit_before_shuffle(spark, tables_dir):
     plan = _plan(activity.top_devices_by_entries(spark, tables_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_first_entry_takes_one_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from daybook.operators.firsts import first_per_key
+
+    rows = spark.range(0, 10_000, 1, 16).select(
+        (F.col("id") % 7).cast("string").alias("dt"), (F.col("id") % 101).cast("string").alias("mid"),
+        F.col("id").alias("ts"), (F.col("id") % 4).cast("int").alias("partition"), F.col("id").alias("offset"),
+        F.lit("u").alias("uid"))
+    df = first_per_key(rows, ["dt", "mid"], ["ts", "partition", "offset"], ["uid"])
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_min" in plan
