@@ -299,3 +299,38 @@ USERS_MULTI_DEVICE_SQL = with_parsed("""
 SELECT dt, uid, count(DISTINCT mid) AS devices FROM entries WHERE uid IS NOT NULL
 GROUP BY dt, uid HAVING count(DISTINCT mid) >= 2
 """)
+
+
+def retention_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day retention of each day's active devices, split by the channel
+    of their first entry that day (null a group of its own). Days whose next
+    calendar day has no entries give no rows, as in next_day_retention."""
+    records = shared(dau(spark, tables_dir).select("dt", "mid", "ch"))
+    returned = records.select(F.date_sub(F.to_date("dt"), 1).cast("string").alias("dt"), "mid").withColumn(
+        "back", F.lit(1))
+    flagged = records.join(returned, on=["dt", "mid"], how="left")
+    per = flagged.groupBy("dt", "ch").agg(F.count(F.lit(1)).alias("active"), F.count("back").alias("retained"))
+    next_active = records.select(F.date_sub(F.to_date("dt"), 1).cast("string").alias("dt")).distinct()
+    return (per.join(next_active, on="dt", how="left_semi")
+            .select("dt", "ch", "active", "retained", (F.col("retained") / F.col("active")).alias("rate")))
+
+
+RETENTION_BY_CHANNEL_SQL = with_parsed("""
+SELECT a.dt, a.ch, count(*) AS active, count(b.mid) AS retained, count(b.mid) / count(*) AS rate
+FROM dau a LEFT JOIN dau b ON b.mid = a.mid AND CAST(b.dt AS DATE) = CAST(a.dt AS DATE) + 1
+WHERE EXISTS (SELECT 1 FROM dau c WHERE CAST(c.dt AS DATE) = CAST(a.dt AS DATE) + 1)
+GROUP BY a.dt, a.ch
+""")
+
+
+def hourly_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct devices with any valid record per event day and hour."""
+    from daybook.plans.common import events
+
+    rows = events(spark, tables_dir, distinct=False).where(F.col("mid").isNotNull())
+    return rows.groupBy("dt", "hr").agg(F.count_distinct("mid").alias("devices"))
+
+
+HOURLY_ACTIVE_DEVICES_SQL = with_parsed("""
+SELECT dt, hr, count(DISTINCT mid) AS devices FROM events WHERE mid IS NOT NULL GROUP BY dt, hr
+""")

@@ -74,6 +74,8 @@ CASES = {
     "device_attribute_changes": (clients.device_attribute_changes, clients.DEVICE_ATTRIBUTE_CHANGES_SQL),
     "ad_open_outcomes": (clients.ad_open_outcomes, clients.AD_OPEN_OUTCOMES_SQL),
     "action_counts_by_day": (clients.action_counts_by_day, clients.ACTION_COUNTS_BY_DAY_SQL),
+    "retention_by_channel": (activity.retention_by_channel, activity.RETENTION_BY_CHANNEL_SQL),
+    "hourly_active_devices": (activity.hourly_active_devices, activity.HOURLY_ACTIVE_DEVICES_SQL),
 }
 
 # The tables with nulls, repeated rows and repeated keys exercise the parser
