@@ -334,3 +334,29 @@ def hourly_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 HOURLY_ACTIVE_DEVICES_SQL = with_parsed("""
 SELECT dt, hr, count(DISTINCT mid) AS devices FROM events WHERE mid IS NOT NULL GROUP BY dt, hr
 """)
+
+
+def new_device_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per first-seen day and channel of the device's first entry that day:
+    new devices, how many return within 7 days (an entry on any of the next
+    seven calendar days) and the return rate."""
+    records = shared(dau(spark, tables_dir).select("dt", "mid", "ch"))
+    first = records.groupBy("mid").agg(F.min("dt").alias("dt"))
+    cohort = first.join(records, on=["mid", "dt"])
+    later = records.select("mid", F.col("dt").alias("later_dt"))
+    back = (cohort.join(later, on="mid")
+            .where(F.datediff(F.to_date("later_dt"), F.to_date("dt")).between(1, 7))
+            .select("mid").distinct().withColumn("returned", F.lit(1)))
+    per = cohort.join(back, on="mid", how="left").groupBy("dt", "ch").agg(
+        F.count(F.lit(1)).alias("new_devices"), F.count("returned").alias("returned_7d"))
+    return per.select(F.col("dt").alias("first_dt"), "ch", "new_devices", "returned_7d",
+                      (F.col("returned_7d") / F.col("new_devices")).alias("rate"))
+
+
+NEW_DEVICE_CHANNELS_SQL = with_parsed("""
+, c AS (SELECT d.mid, d.dt, d.ch FROM dau d JOIN (SELECT mid, min(dt) AS dt FROM dau GROUP BY mid) f USING (mid, dt)),
+r AS (SELECT DISTINCT c.mid FROM c JOIN dau d ON d.mid = c.mid
+      WHERE CAST(d.dt AS DATE) - CAST(c.dt AS DATE) BETWEEN 1 AND 7)
+SELECT c.dt AS first_dt, c.ch, count(*) AS new_devices, count(r.mid) AS returned_7d, count(r.mid) / count(*) AS rate
+FROM c LEFT JOIN r ON r.mid = c.mid GROUP BY c.dt, c.ch
+""")

@@ -76,6 +76,7 @@ CASES = {
     "action_counts_by_day": (clients.action_counts_by_day, clients.ACTION_COUNTS_BY_DAY_SQL),
     "retention_by_channel": (activity.retention_by_channel, activity.RETENTION_BY_CHANNEL_SQL),
     "hourly_active_devices": (activity.hourly_active_devices, activity.HOURLY_ACTIVE_DEVICES_SQL),
+    "new_device_channels": (activity.new_device_channels, activity.NEW_DEVICE_CHANNELS_SQL),
 }
 
 # The tables with nulls, repeated rows and repeated keys exercise the parser
