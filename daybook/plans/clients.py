@@ -1,5 +1,12 @@
-"""Reports on what clients report about themselves: pages viewed and the
-client's own new-device flag."""
+"""Client behaviour reports: pages, funnels, sessions, displays and actions,
+errors, app starts and opening ads, device attributes and the client's own
+new-device flag.
+
+Each report reads the members it needs from the raw text of valid records
+with its own narrow ``from_json``, then drops the text; landed copies of a
+position are removed only from these narrow rows (or not at all where copies
+cannot change the answer), so raw messages never cross a shuffle.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +23,8 @@ CLIENT_SCHEMA = ("common STRUCT<is_new STRING>, page STRUCT<page_id STRING>, err
 
 
 def _with_client_fields(rows: DataFrame) -> DataFrame:
-    """Valid events with page_id and is_new (the parse of the DAU path stays narrow)."""
+    """Rows with page_id, is_new, has_err, is_start, start_entry and
+    loading_ms read from ``value`` (the parse of the DAU path stays narrow)."""
     raw = rows.withColumn("_c", F.from_json(F.col("value"), CLIENT_SCHEMA, {"allowSingleQuotes": "false"}))
     return raw.select(
         "*", F.col("_c.page.page_id").alias("page_id"), F.col("_c.common.is_new").alias("is_new"),
@@ -27,17 +35,24 @@ def _with_client_fields(rows: DataFrame) -> DataFrame:
 
 
 def _valid_with_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid records with dt, hr and the raw text; copies of a position are
+    still present (see ``_one_per_position``)."""
     from daybook.operators.events import parse_records, valid_events
     from daybook.sources.tables import read_log_records
 
-    parsed = parse_records(read_log_records(spark, tables_dir), keep_value=True)
-    return valid_events(parsed.dropDuplicates(["partition", "offset"]))
+    return valid_events(parse_records(read_log_records(spark, tables_dir), keep_value=True))
+
+
+def _one_per_position(rows: DataFrame, *columns: str) -> DataFrame:
+    """The narrow ``columns`` of ``rows``, one row per topic position."""
+    return rows.select("partition", "offset", *columns).dropDuplicates(["partition", "offset"])
 
 
 def page_views_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event day and page: page views (one per topic position) and the
     distinct devices that viewed it."""
     rows = _with_client_fields(_valid_with_value(spark, tables_dir).where(F.col("has_page")))
+    rows = _one_per_position(rows, "dt", "page_id", "mid")
     return rows.groupBy("dt", "page_id").agg(F.count(F.lit(1)).alias("views"),
                                              F.count_distinct("mid").alias("devices"))
 
@@ -85,7 +100,7 @@ FROM per_first a FULL OUTER JOIN per_flag b ON a.dt = b.dt
 def error_rate_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event day and app version: valid records, those carrying an error
     object, and the error rate, to spot a bad release."""
-    rows = _with_client_fields(_valid_with_value(spark, tables_dir))
+    rows = _one_per_position(_with_client_fields(_valid_with_value(spark, tables_dir)), "dt", "vc", "has_err")
     per = rows.groupBy("dt", "vc").agg(F.count(F.lit(1)).alias("records"),
                                        F.count(F.when(F.col("has_err"), 1)).alias("errors"))
     return per.withColumn("error_rate", F.col("errors") / F.col("records"))
@@ -102,6 +117,7 @@ def start_loading_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """App starts per event day and entry kind (icon, notice, install, ...),
     with the average and largest loading time in milliseconds."""
     rows = _with_client_fields(_valid_with_value(spark, tables_dir)).where(F.col("is_start"))
+    rows = _one_per_position(rows, "dt", "start_entry", "loading_ms")
     return rows.groupBy("dt", "start_entry").agg(
         F.count(F.lit(1)).alias("starts"), F.avg("loading_ms").alias("avg_loading_ms"),
         F.max("loading_ms").alias("max_loading_ms"))
@@ -157,7 +173,7 @@ def session_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     timed = F.from_json(F.col("value"), "page STRUCT<during_time STRING>", {"allowSingleQuotes": "false"})
     rows = rows.select("dt", "hr", "mid", "ts", "partition", "offset", F.col("is_entry").cast("int").alias("e"),
                        timed["page"]["during_time"].try_cast("bigint").alias("during_ms"))
-    rows = shared(rows)
+    rows = shared(rows.dropDuplicates(["partition", "offset"]))
     blocks = rows.groupBy("mid", "dt", "hr").agg(F.sum("e").alias("n"))
     earlier = Window.partitionBy("mid", "dt").orderBy("hr").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("mid", "dt", "hr", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("prior"))
@@ -238,7 +254,8 @@ def display_impressions_by_day(spark: SparkSession, tables_dir: str) -> DataFram
     copies of a record count once."""
     rows = _valid_with_value(spark, tables_dir).where(F.col("has_page"))
     shown = F.from_json(F.col("value"), DISPLAYS_SCHEMA, {"allowSingleQuotes": "false"})["displays"]
-    items = rows.select("dt", "mid", F.explode(shown).alias("d"))
+    items = rows.select("partition", "offset", "dt", "mid", F.posexplode(shown).alias("i", "d"))
+    items = items.dropDuplicates(["partition", "offset", "i"])
     return (items.groupBy("dt", F.col("d.item_type").alias("item_type"), F.col("d.item").alias("item"),
                           F.col("d.display_type").alias("display_type"))
             .agg(F.count(F.lit(1)).alias("impressions"), F.count_distinct("mid").alias("devices")))
@@ -314,9 +331,10 @@ def ad_open_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     starts = _valid_with_value(spark, tables_dir)
     ad = F.from_json(F.col("value"), "start STRUCT<open_ad_id STRING, open_ad_ms STRING, open_ad_skip_ms STRING>",
                      {"allowSingleQuotes": "false"})["start"]
-    rows = starts.select("dt", ad["open_ad_id"].alias("open_ad_id"),
+    rows = starts.select("partition", "offset", "dt", ad["open_ad_id"].alias("open_ad_id"),
                          ad["open_ad_ms"].try_cast("bigint").alias("ad_ms"),
                          ad["open_ad_skip_ms"].try_cast("bigint").alias("skip_ms")).where(F.col("open_ad_id").isNotNull())
+    rows = rows.dropDuplicates(["partition", "offset"])
     return rows.groupBy("dt", "open_ad_id").agg(
         F.count(F.lit(1)).alias("starts"), F.count(F.when(F.col("skip_ms") > 0, 1)).alias("skipped"),
         F.avg("ad_ms").alias("avg_ad_ms"))
@@ -341,7 +359,8 @@ def action_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     them. Each array element is one action; copies of a record count once."""
     rows = _valid_with_value(spark, tables_dir).where(F.col("has_page"))
     taken = F.from_json(F.col("value"), ACTIONS_SCHEMA, {"allowSingleQuotes": "false"})["actions"]
-    items = rows.select("dt", "mid", F.explode(taken).alias("a"))
+    items = rows.select("partition", "offset", "dt", "mid", F.posexplode(taken).alias("i", "a"))
+    items = items.dropDuplicates(["partition", "offset", "i"])
     return (items.groupBy("dt", F.col("a.action_id").alias("action_id"))
             .agg(F.count(F.lit(1)).alias("actions"), F.count_distinct("mid").alias("devices")))
 
