@@ -53,6 +53,13 @@ def test_components_match_union_find(spark):
     assert got == {"d1": "d1", "d2": "d1", "d3": "d1", "d4": "d4", "d5": "d5"}
 
 
+def test_chain_of_many_devices_resolves(spark):
+    # A made-up chain: neighbouring devices share one user each.
+    links = spark.range(150).selectExpr("explode(array(id, id + 1)) AS mid", "id AS uid")
+    got = min_label_components(links, links.select("mid")).collect()
+    assert len(got) == 151 and {r["label"] for r in got} == {0}
+
+
 def test_identity_clusters_on_data(spark, odd_dir):
     got = identity.device_identity_clusters(spark, odd_dir).toPandas()
     links = identity.device_user_links(spark, odd_dir).toPandas()
