@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import bpe, language, mixing, simhash, toxicity
+from daybook.llm import bpe, language, mixing, neighbours, simhash, toxicity
+from daybook.llm.vector_groups import near_vector_groups
 from daybook.operators.graph import landed
 from daybook.sources.tables import table_path
 
@@ -79,3 +80,17 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     sized = landed(documents(spark, tables_dir).select("doc_id", "source", mixing.word_count("text").alias("words")),
                    "document-sizes")
     return mixing.mix(sized, F.col("words")).select("row.doc_id", "size", "source_size", "target", "taken")
+
+
+def embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.schema("vec_id BIGINT, embedding ARRAY<FLOAT>, label INT").parquet(table_path(tables_dir, "embeddings"))
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return neighbours.nearest(embeddings(spark, tables_dir), F.col("id") % 50 == 0, k=5)
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with one label and a cosine of 0.93 or more."""
+    return near_vector_groups(embeddings(spark, tables_dir), threshold=0.93)
