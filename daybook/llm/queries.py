@@ -3,14 +3,14 @@
 import hashlib
 import os
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import bpe, language, mixing, neighbours, simhash, toxicity
+from daybook.llm import bpe, crossentropy, language, linededup, mixing, neighbours, simhash, toxicity, warc
 from daybook.llm.vector_groups import near_vector_groups
 from daybook.operators.graph import landed
+from daybook.session import run_folder
 from daybook.sources.tables import table_path
 
 DOCUMENTS_SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -49,11 +49,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
-@F.arrow_udf("string")
-def ids_digest(column: pa.Array) -> pa.Array:
+def ids_digest(ids: Column | str) -> Column:
     """SHA-256 of token ids written as little-endian 32-bit numbers."""
-    return pa.array([hashlib.sha256(ids.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()).hexdigest()
-                     for ids in column], pa.string())
+    @F.arrow_udf("string")
+    def digest(column: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(row.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()).hexdigest()
+                         for row in column], pa.string())
+
+    return digest(ids)
 
 
 def vocabulary(folder: str | None = None) -> bytes:
@@ -94,3 +97,33 @@ def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of vectors with one label and a cosine of 0.93 or more."""
     return near_vector_groups(embeddings(spark, tables_dir), threshold=0.93)
+
+
+def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the lines that nearly repeat an earlier line of any document."""
+    docs = documents(spark, tables_dir)
+    gone = linededup.repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
+    lines = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)).alias("n_lines"))
+    return lines.join(gone, "doc_id", "left").withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
+
+
+def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each document resembles those labelled as good, against all documents."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    good = labels(spark, tables_dir).where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    codes = crossentropy.vocabulary(docs)
+    models = crossentropy.fit(docs.join(good, "doc_id", "left"), F.col("good"), codes)
+    scored = docs.select("doc_id", crossentropy.text_losses("text", codes, *models).alias("loss"))
+    return scored.select("doc_id", F.col("loss.characters").alias("n_tokens"), F.col("loss.target").alias("target_loss"),
+                         F.col("loss.background").alias("background_loss"),
+                         (F.col("loss.target") - F.col("loss.background")).alias("score"))
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to web archives, then found by the capture index and read back."""
+    pages = spark.read.schema("page_id BIGINT, url STRING, html STRING").parquet(table_path(tables_dir, "pages"))
+    folder = run_folder(spark, "archives")
+    captures = warc.write_archives(warc.revisits(pages), folder, date="2025-01-01T00:00:00Z")
+    blocks, directory = warc.build_index(captures)
+    wanted = pages.select(warc.capture_keys("url", "page_id").alias("key"))
+    return warc.read_records(warc.find_captures(wanted, blocks, directory), folder)
