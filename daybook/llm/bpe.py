@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
@@ -72,7 +73,7 @@ def encode_unsplit(bpe: tiktoken.Encoding, run: bytes) -> list[int]:
 def _units(text: str) -> Iterator[tuple[str, bool]]:
     """Parts of ``text`` that are encoded independently; True marks a long unsplit run."""
     specials = re.compile("(" + "|".join(map(re.escape, SPECIAL_TOKENS)) + ")")
-    for word in re.finditer(r"\s*\S+|\s+", text):
+    for word in regex.finditer(r"\s*\S+|\s+", text):
         if len(word[0]) <= UNSPLIT_CHARS:
             yield word[0], False
             continue
@@ -101,15 +102,18 @@ def pieces(text: str, size: int = PIECE_CHARS) -> list[tuple[int, str]]:
     return found + ([(0, "".join(plain))] if plain else [])
 
 
-def _id_lists(encoded: list) -> pa.Array:
-    return pa.array(encoded, pa.list_(pa.int32()))
+def _id_lists(encoded: list[np.ndarray]) -> pa.Array:
+    """A list column made of arrays, without a Python object per token."""
+    ends = np.cumsum([0] + [len(ids) for ids in encoded])
+    flat = np.concatenate(encoded) if encoded else np.zeros(0)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.astype(np.int32)))
 
 
 def _encoder(vocabulary: bytes):
     @F.arrow_udf("array<int>")
     def encode_column(texts: pa.Array) -> pa.Array:
         bpe = codec(vocabulary)
-        return _id_lists([bpe.encode(text, allowed_special="all") for text in string_values(texts)])
+        return _id_lists([bpe.encode_to_numpy(text, allowed_special="all") for text in string_values(texts)])
 
     return encode_column
 
@@ -134,7 +138,7 @@ def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col:
     @F.arrow_udf("array<int>")
     def encode_piece(runs: pa.Array, texts: pa.Array) -> pa.Array:
         bpe = codec(vocabulary)
-        return _id_lists([encode_unsplit(bpe, text.encode()) if run else bpe.encode(text, allowed_special="all")
+        return _id_lists([np.array(encode_unsplit(bpe, text.encode())) if run else bpe.encode_to_numpy(text, allowed_special="all")
                           for run, text in zip(runs.to_pylist(), string_values(texts))])
 
     def put_together(rows: pd.DataFrame) -> pd.DataFrame:
@@ -159,7 +163,7 @@ def decoded(ids: Column | str, vocabulary: bytes) -> Column:
     @F.arrow_udf("string")
     def decode_column(column: pa.Array) -> pa.Array:
         bpe = codec(vocabulary)
-        return pa.array([bpe.decode_bytes(ids or []).decode("utf-8", "replace") for ids in column.to_pylist()],
-                        pa.string())
+        rows = (ids.values.to_numpy().tolist() if ids.is_valid else [] for ids in column)
+        return pa.array([bpe.decode_bytes(ids).decode("utf-8", "replace") for ids in rows], pa.string())
 
     return decode_column(ids)

@@ -53,7 +53,7 @@ def ids_digest(ids: Column | str) -> Column:
     """SHA-256 of token ids written as little-endian 32-bit numbers."""
     @F.arrow_udf("string")
     def digest(column: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()).hexdigest()
+        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4").tobytes()).hexdigest()
                          for row in column], pa.string())
 
     return digest(ids)
