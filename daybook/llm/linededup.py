@@ -13,10 +13,10 @@ copies; just the lines still open are then compared with every earlier one.
 """
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -25,20 +25,42 @@ from daybook.llm.arrowtext import string_values
 from daybook.operators.graph import landed
 
 SHINGLE_WORDS = 5
-FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
-                    0xFF51AFD7ED558CCD], np.uint64)
 RARITY_BITS = 16
+_RANDOM = np.random.default_rng(11)
+BYTE_VALUES = _RANDOM.integers(1, 2 ** 63, 256).astype(np.uint64)
+FACTORS = _RANDOM.integers(1, 2 ** 63, SHINGLE_WORDS).astype(np.uint64) | np.uint64(1)
+MIX = np.uint64(0x9E3779B97F4A7C15)
+SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
+BASE, INVERSE_BASE = 0x5851F42D4C957F2D, pow(0x5851F42D4C957F2D, -1, 2 ** 64)
 
 
-def line_sets(text: str) -> Iterator[tuple[int, np.ndarray]]:
-    """(line number, sorted shingle hashes) of each line with at least five words."""
-    for number, line in enumerate(text.split("\n")):
-        words = line.encode().lower().split()
-        if len(words) >= SHINGLE_WORDS:
-            hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-            count = len(words) - SHINGLE_WORDS + 1
-            mixed = sum(hashed[i:i + count] * FACTORS[i] for i in range(SHINGLE_WORDS))
-            yield number, np.unique((mixed ^ mixed >> np.uint64(31)) * FACTORS[0])
+@lru_cache(maxsize=4)
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(count, base, np.uint64)))
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    return (values ^ values >> np.uint64(32)) * MIX
+
+
+def shingles_of(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Line number and hash of every five-word shingle within a line, A-Z in lower case.
+
+    Words are hashed as polynomials of their bytes, read off one running sum.
+    """
+    data = np.frombuffer(text.encode().lower(), np.uint8)
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], SPACE[data], [True]])))
+    starts, ends = edges[::2], edges[1::2]
+    count = max(len(starts) - SHINGLE_WORDS + 1, 0)
+    room = 1 << max(len(data).bit_length(), 12)
+    sums = np.append(np.uint64(0), np.cumsum(BYTE_VALUES[data] * _powers(BASE, room)[:len(data)]))
+    words = _mixed((sums[ends] - sums[starts]) * _powers(INVERSE_BASE, room)[starts])
+    lines = np.searchsorted(np.flatnonzero(data == 10), starts)
+    shingles = np.zeros(count, np.uint64)
+    for place in range(SHINGLE_WORDS):
+        shingles += words[place:place + count] * FACTORS[place]
+    whole = lines[:count] == lines[len(lines) - count:]
+    return lines[:count][whole], _mixed(shingles[whole])
 
 
 def _bucket(shingles: np.ndarray) -> np.ndarray:
@@ -49,9 +71,7 @@ def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts = np.zeros(1 << RARITY_BITS, np.int64)
     for batch in batches:
         for text in string_values(batch.column(0)):
-            found = [_bucket(shingles) for _, shingles in line_sets(text)]
-            if found:
-                np.add.at(counts, np.concatenate(found), 1)
+            np.add.at(counts, _bucket(shingles_of(text)[1]), 1)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
@@ -64,43 +84,76 @@ def shingle_rarity(docs: DataFrame) -> np.ndarray:
     return rarity
 
 
-def _prefixes(rarity: np.ndarray, threshold: float):
-    kind = pa.struct([("line", pa.int32()), ("hash", pa.int64()), ("size", pa.int32()), ("prefix", pa.list_(pa.int64()))])
+def _line_sets(text: str, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles sorted by line, then rarity; line number, start and size of each line's part."""
+    lines, shingles = shingles_of(text)
+    order = np.lexsort((shingles, rarity[_bucket(shingles)], lines))
+    lines, shingles = lines[order], shingles[order]
+    new = np.ones(len(lines), bool)
+    new[1:] = (lines[1:] != lines[:-1]) | (shingles[1:] != shingles[:-1])
+    lines, shingles = lines[new], shingles[new]
+    starts = np.flatnonzero(np.append(True, lines[1:] != lines[:-1])) if len(lines) else np.zeros(0, np.int64)
+    return shingles, lines[starts], starts, np.diff(np.append(starts, len(lines)))
 
-    @F.arrow_udf("array<struct<line: int, hash: bigint, size: int, prefix: array<bigint>>>")
-    def prefixes(texts: pa.Array) -> pa.Array:
-        rows = []
-        for text in string_values(texts):
-            rows.append([])
-            for number, shingles in line_sets(text):
-                length = len(shingles) - int(np.ceil(threshold * len(shingles) - 1e-9)) + 1
-                ordered = shingles[np.lexsort((shingles, rarity[_bucket(shingles)]))[:length]]
-                rows[-1].append({"line": number, "hash": xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2 ** 63,
-                                 "size": len(shingles), "prefix": ordered.view(np.int64)})
-        return pa.array(rows, pa.list_(kind))
 
-    return prefixes
+def _lists(lengths: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
+
 
+def _joined(arrays: list[np.ndarray], kind: type) -> pa.Array:
+    return pa.array(np.concatenate([np.zeros(0, kind), *arrays]).astype(kind))
 
-def _chosen_sets(text: Column | str, lines: Column | str) -> Column:
+
+def _prefixes(text: Column | str, rarity: np.ndarray, threshold: float) -> Column:
+    """Of each line: number, hash and size of its set, and the shingles that a match must share one of."""
+    @F.arrow_udf("array<struct<line: int, hash: bigint, size: int, prefix: array<bigint>>>")
+    def prefixes(texts: pa.Array) -> pa.Array:
+        counts, numbers, hashes, sizes, lengths, found = [], [], [], [], [], []
+        for value in string_values(texts):
+            shingles, lines, starts, size = _line_sets(value, rarity)
+            length = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
+            counts.append(len(lines))
+            if len(lines):
+                place = np.arange(len(shingles)) - np.repeat(starts, size)
+                numbers.append(lines)
+                hashes.append(np.add.reduceat(_mixed(shingles), starts).view(np.int64))
+                sizes.append(size)
+                lengths.append(length)
+                found.append(shingles[place < np.repeat(length, size)].view(np.int64))
+        prefix = _lists(np.concatenate([np.zeros(0, np.int64), *lengths]), _joined(found, np.int64))
+        rows = pa.StructArray.from_arrays([_joined(numbers, np.int32), _joined(hashes, np.int64), _joined(sizes, np.int32), prefix],
+                                          ["line", "hash", "size", "prefix"])
+        return _lists(np.array(counts), rows)
+
+    return prefixes(text)
+
+
+def _chosen_sets(text: Column | str, lines: Column | str, rarity: np.ndarray) -> Column:
     """The full sets of the chosen lines."""
     @F.arrow_udf("array<struct<line: int, shingles: array<bigint>>>")
-    def sets(texts: pa.Array, lines: pa.Array) -> pa.Array:
-        kind = pa.struct([("line", pa.int32()), ("shingles", pa.list_(pa.int64()))])
-        return pa.array([[{"line": number, "shingles": shingles.view(np.int64)} for number, shingles in line_sets(text)
-                          if number in chosen] for text, chosen in zip(string_values(texts), map(set, lines.to_pylist()))],
-                        pa.list_(kind))
+    def sets(texts: pa.Array, chosen: pa.Array) -> pa.Array:
+        counts, numbers, sizes, found = [], [], [], []
+        for value, wanted in zip(string_values(texts), chosen):
+            shingles, lines, _, size = _line_sets(value, rarity)
+            kept = np.isin(lines, wanted.values.to_numpy())
+            counts.append(kept.sum())
+            numbers.append(lines[kept])
+            sizes.append(size[kept])
+            found.append(shingles[np.repeat(kept, size)].view(np.int64))
+        rows = pa.StructArray.from_arrays([_joined(numbers, np.int32), _lists(np.concatenate([np.zeros(0, np.int64), *sizes]),
+                                                                              _joined(found, np.int64))], ["line", "shingles"])
+        return _lists(np.array(counts), rows)
 
     return sets(text, lines)
 
 
 def _matching(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """(hash): lines whose Jaccard similarity with their earlier partner reaches the threshold."""
-    other = sets.select(F.col("hash").alias("earlier"), F.col("shingles").alias("earlier_shingles"))
-    both = pairs.join(sets, "hash").join(other, "earlier")
+    """(at): lines whose Jaccard similarity with their earlier partner reaches the threshold."""
+    other = sets.select(F.col("at").alias("earlier"), F.col("shingles").alias("earlier_shingles"))
+    both = pairs.join(sets, "at").join(other, "earlier")
     common = F.size(F.array_intersect("shingles", "earlier_shingles"))
     every = F.size("shingles") + F.size("earlier_shingles") - common
-    return both.where(common >= threshold * every - 1e-9).select("hash").distinct()
+    return both.where(common >= threshold * every - 1e-9).select("at").distinct()
 
 
 def _candidates(threshold: float):
@@ -119,35 +172,32 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     a doc_id or text have no such lines; rows with one doc_id count as copies.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    prefixes = _prefixes(shingle_rarity(docs), threshold)
-    lines = landed(docs.select("doc_id", F.explode(prefixes("text")).alias("found")).select("doc_id", "found.*"), "lines")
-    firsts = landed(lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.first("size").alias("size"),
-                                              F.first("prefix").alias("prefix")), "distinct-lines")
-    places = firsts.select("hash", "at", "size", F.posexplode("prefix").alias("place", "shingle"))
-    group = W.partitionBy("shingle").orderBy("at", "hash")
-    first = F.first(F.struct("hash", "size", "place")).over(group)
-    shared = (places.withColumn("first", first).withColumn("next", F.lead("hash").over(group))
-              .where(F.col("next").isNotNull() | (F.col("first.hash") != F.col("hash"))).drop("next"))
+    rarity = shingle_rarity(docs)
+    lines = landed(docs.select("doc_id", F.explode(_prefixes("text", rarity, threshold)).alias("found"))
+                   .select(F.struct("doc_id", "found.line").alias("at"), "found.hash", "found.size", "found.prefix"), "lines")
+    firsts = lines.groupBy("hash").agg(F.min(F.struct("at", "size", "prefix")).alias("first")).select("first.*")
+    places = firsts.select("at", "size", F.posexplode("prefix").alias("place", "shingle"))
+    group = W.partitionBy("shingle").orderBy("at")
+    shared = (places.withColumn("first", F.first(F.struct("at", "size", "place")).over(group))
+              .withColumn("last", F.lead("size").over(group).isNull())
+              .where(~F.col("last") | (F.col("first.at") != F.col("at"))).drop("last"))
     shared = landed(shared, "shared-shingles")
-    wanted = (shared.select("hash", "at").distinct().groupBy("at.doc_id")
-              .agg(F.collect_list(F.struct("at.line", "hash")).alias("lines")))
-    sets = (docs.dropDuplicates(["doc_id"]).join(wanted, "doc_id")
-            .select("lines", F.explode(_chosen_sets("text", F.col("lines.line"))).alias("found"))
-            .select(F.filter("lines", lambda x: x["line"] == F.col("found.line"))[0]["hash"].alias("hash"), "found.shingles"))
-    sets = landed(sets, "line-sets")
-    near = (shared.where(F.col("first.hash") != F.col("hash"))
-            .withColumn("earlier_size", F.col("first.size")).withColumn("earlier_place", F.col("first.place"))
-            .where(_candidates(threshold)).select("hash", F.col("first.hash").alias("earlier")).distinct())
+    wanted = shared.select("at").distinct().groupBy("at.doc_id").agg(F.collect_list("at.line").alias("lines"))
+    sets = landed(docs.dropDuplicates(["doc_id"]).join(wanted, "doc_id")
+                  .select("doc_id", F.explode(_chosen_sets("text", "lines", rarity)).alias("found"))
+                  .select(F.struct("doc_id", "found.line").alias("at"), "found.shingles"), "line-sets")
+    later = shared.where(F.col("first.at") != F.col("at"))
+    near = (later.withColumn("earlier_size", F.col("first.size")).withColumn("earlier_place", F.col("first.place"))
+            .where(_candidates(threshold)).select("at", F.col("first.at").alias("earlier")).distinct())
     settled = landed(_matching(near, sets, threshold), "settled-lines")
-    earlier = shared.select("shingle", F.col("hash").alias("earlier"), F.col("at").alias("earlier_at"),
-                            F.col("size").alias("earlier_size"), F.col("place").alias("earlier_place"))
-    rest = (shared.where(F.col("first.hash") != F.col("hash")).join(settled, "hash", "left_anti").join(earlier, "shingle")
-            .where((F.col("earlier_at") < F.col("at")) & (F.col("earlier") != F.col("first.hash")) & _candidates(threshold))
-            .select("hash", "earlier").distinct())
-    matched = settled.unionByName(_matching(rest, sets, threshold)).select("hash", F.lit(True).alias("matched"))
-    fate = firsts.select("hash", "at").join(matched, "hash", "left")
-    return (lines.join(fate, "hash").where(F.col("matched") | (F.struct("doc_id", "line") != F.col("at")))
-            .select("doc_id", "line"))
+    earlier = shared.select("shingle", F.col("at").alias("earlier"), F.col("size").alias("earlier_size"),
+                            F.col("place").alias("earlier_place"))
+    rest = (later.join(settled, "at", "left_anti").join(earlier, "shingle")
+            .where((F.col("earlier") < F.col("at")) & (F.col("earlier") != F.col("first.at")) & _candidates(threshold))
+            .select("at", "earlier").distinct())
+    matched = settled.unionByName(_matching(rest, sets, threshold)).select("at")
+    originals = lines.groupBy("hash").agg(F.min("at").alias("at")).join(matched, "at", "left_anti").select("at")
+    return lines.select("at").distinct().join(originals, "at", "left_anti").select("at.*")
 
 
 def without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
