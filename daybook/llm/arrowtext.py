@@ -1,12 +1,14 @@
 """Text columns as numpy arrays inside Arrow functions."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 
-def string_values(column: pa.Array) -> list[str]:
-    """The texts of a string column; null counts as empty."""
-    return [text or "" for text in column.to_pylist()]
+def string_values(column: pa.Array) -> Iterator[str]:
+    """The texts of a string column, one at a time; null counts as empty."""
+    return (text.as_py() or "" for text in column)
 
 
 def code_points(text: str) -> np.ndarray:

@@ -105,8 +105,8 @@ def pieces(text: str, size: int = PIECE_CHARS) -> list[tuple[int, str]]:
 def _id_lists(encoded: list[np.ndarray]) -> pa.Array:
     """A list column made of arrays, without a Python object per token."""
     ends = np.cumsum([0] + [len(ids) for ids in encoded])
-    flat = np.concatenate(encoded) if encoded else np.zeros(0)
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.astype(np.int32)))
+    flat = np.concatenate([np.zeros(0, np.uint32), *encoded])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int32)))
 
 
 def _encoder(vocabulary: bytes):
@@ -138,7 +138,7 @@ def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col:
     @F.arrow_udf("array<int>")
     def encode_piece(runs: pa.Array, texts: pa.Array) -> pa.Array:
         bpe = codec(vocabulary)
-        return _id_lists([np.array(encode_unsplit(bpe, text.encode())) if run else bpe.encode_to_numpy(text, allowed_special="all")
+        return _id_lists([np.array(encode_unsplit(bpe, text.encode()), np.uint32) if run else bpe.encode_to_numpy(text, allowed_special="all")
                           for run, text in zip(runs.to_pylist(), string_values(texts))])
 
     def put_together(rows: pd.DataFrame) -> pd.DataFrame:
