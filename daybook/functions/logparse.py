@@ -35,8 +35,9 @@ from pyspark.sql import functions as F
 LOG_JSON_SCHEMA = ("common STRUCT<mid VARIANT, uid VARIANT, ar VARIANT, ch VARIANT, vc VARIANT>, "
                    "page STRUCT<last_page_id VARIANT>, ts VARIANT, _bad STRING")
 
-# Strict JSON: single-quoted keys and strings are not JSON.
-LOG_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false"}
+# Strict JSON: neither single-quoted keys and strings nor NaN are JSON.
+LOG_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false",
+                    "allowNonNumericNumbers": "false"}
 
 # Event times must fall before 10000-01-01T00:00:00Z.
 MAX_TS_EXCLUSIVE = 253402300800000
@@ -92,7 +93,12 @@ def parse_log(df: DataFrame, value_col: str = "value", into: str = "_p") -> Data
     members = {f"_m_{name}": pick(_member(v_common, name), j["common"][name]) for name in COMMON_FIELDS}
     members["_m_last"] = pick(_member(v_page, "last_page_id"), j["page"]["last_page_id"])
     members["_m_ts"] = pick(_member(v, "ts"), j["ts"])
-    members["_not_json"] = j.isNull() | (bad & ~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
+    # The parser stops after the first object. Where text may follow it, the
+    # message must also be the only element of an array around it.
+    around = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    followed = value.rlike(r"\}\s*[^\s,\]\}]|\}\s*,\s*\{") & (
+        around.isNull() | F.try_variant_get(around, "$[1]", "variant").isNotNull())
+    members["_not_json"] = j.isNull() | followed | (bad & ~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
     members["_has_page"] = pick(F.coalesce(F.schema_of_variant(v_page).startswith("OBJECT"), F.lit(False)),
                                 j["page"].isNotNull())
     members["_page_present"] = pick(v_page.isNotNull() & ~_json_null(v_page), j["page"].isNotNull())

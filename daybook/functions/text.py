@@ -25,14 +25,14 @@ HIGHLIGHT_POST = "</span>"
 
 def tokens(text: Column) -> Column:
     """Array of the lower-cased letter/digit runs of ``text`` (null for null)."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.lower)
 
 
 def query_tokens(q: str) -> list[str]:
     """Distinct tokens of a query string, in order of first occurrence."""
     seen: dict[str, None] = {}
-    for tok in regex.findall(TOKEN_PATTERN, q.lower()):
-        seen.setdefault(tok, None)
+    for tok in regex.findall(TOKEN_PATTERN, q):
+        seen.setdefault(tok.lower(), None)
     return list(seen)
 
 
@@ -41,9 +41,7 @@ def has_any_token(text: Column, q: str) -> Column:
     toks = query_tokens(q)
     if not toks:
         return F.lit(False)
-    alternation = "|".join(regex.escape(t) for t in toks)
-    pattern = rf"(?<![\p{{L}}\p{{N}}])(?:{alternation})(?![\p{{L}}\p{{N}}])"
-    return F.coalesce(F.lower(text).rlike(pattern), F.lit(False))
+    return F.coalesce(F.arrays_overlap(tokens(text), F.array(*map(F.lit, toks))), F.lit(False))
 
 
 def highlight(text: Column, q: str, pre: str = HIGHLIGHT_PRE, post: str = HIGHLIGHT_POST) -> Column:

@@ -33,7 +33,8 @@ def local_wall_clock(ms: Column, tz: str = "UTC") -> Column:
 def day_hour(ms: Column, tz: str = "UTC") -> tuple[Column, Column]:
     """(dt 'yyyy-MM-dd', hr 'HH') of epoch milliseconds in zone ``tz``."""
     wall = local_wall_clock(ms, tz)
-    return F.date_format(wall, "yyyy-MM-dd"), F.date_format(wall, "HH")
+    # date_format would move the wall clock into the session zone.
+    return wall.cast("date").cast("string"), F.lpad(F.hour(wall).cast("string"), 2, "0")
 
 
 def utc_day(ts: Column) -> Column:

@@ -19,24 +19,6 @@ from daybook.sources.tables import LOG_TOPIC
 PARSED_FIELDS = ["mid", "uid", "ar", "ch", "vc", "has_page", "last_page_id", "is_entry", "ts", "ok", "reason"]
 
 
-def spread_small_scan(records: DataFrame) -> DataFrame:
-    """Spread a batch scan that yields fewer splits than the cluster has cores.
-
-    Large inputs are split by the scan itself (many files and row groups), so
-    this is a no-op at scale. A small input landed as one row group would
-    otherwise be parsed by a single task; a round-robin repartition of it
-    costs little and parses it on every core.
-    """
-    if records.isStreaming:
-        return records
-    try:
-        cores = records.sparkSession.sparkContext.defaultParallelism
-        splits = records.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
-        return records
-    return records.repartition(cores) if splits < cores else records
-
-
 def parse_records(records: DataFrame, topic: str = LOG_TOPIC, keep_value: bool = False) -> DataFrame:
     """Parse every record of ``topic`` (copies included).
 
@@ -47,7 +29,7 @@ def parse_records(records: DataFrame, topic: str = LOG_TOPIC, keep_value: bool =
     cols = [F.col("partition"), F.col("offset"), F.col("timestamp").alias("ingest_ts")]
     if keep_value:
         cols.append(F.col("value"))
-    rows = spread_small_scan(records.where(F.col("topic") == F.lit(topic)))
+    rows = records.where(F.col("topic") == F.lit(topic))
     rows = rows.select(*cols, F.col("value").alias("_value"))
     parsed_rows = parse_log(rows, "_value", "_p")
     return parsed_rows.select(*[c for c in ["partition", "offset", "ingest_ts", "value"] if keep_value or c != "value"],

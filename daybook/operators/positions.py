@@ -40,6 +40,12 @@ def latest_positions(positions: DataFrame) -> DataFrame:
     )
 
 
+def with_own_commits(positions: DataFrame, own: DataFrame) -> DataFrame:
+    """Stored positions, replaced by a job's own commits wherever it has any."""
+    key = ["topic", "group_id", "partition"]
+    return positions.join(own.select(*key).distinct(), on=key, how="left_anti").select(*own.columns).unionByName(own)
+
+
 def records_from_positions(records: DataFrame, positions: DataFrame, topic: str, group: str) -> DataFrame:
     """Records of ``topic`` at or after the group's position (inclusive start).
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -29,13 +30,16 @@ from daybook.streaming.dedup import dedup_unbounded, distinct_positions, entry_s
 KEY = ["dt", "mid"]
 WINNER_ORDER = ["ts", "partition", "offset"]
 
-# The streamed DAU table: partitioned by event day, then by micro-batch, so a
-# replayed batch overwrites exactly its own files.
+# The streamed DAU table: partitioned by event day, then by query and
+# micro-batch, so a replayed batch overwrites exactly its own files. The query
+# id lives in the checkpoint: batch numbers start again under a new one.
 STREAM_TABLE_SCHEMA = ("mid STRING, uid STRING, ar STRING, ch STRING, vc STRING, hr STRING, ts BIGINT, "
-                       "partition INT, offset BIGINT, dt STRING, batch_id BIGINT")
-DOC_TABLE_SCHEMA = "mid STRING, doc STRING, dt STRING, batch_id BIGINT"
-QUARANTINE_SCHEMA = "partition INT, offset BIGINT, ingest_ts TIMESTAMP, value STRING, reason STRING, batch_id BIGINT"
-COMMITS_SCHEMA = "topic STRING, group_id STRING, partition INT, until_offset BIGINT, committed_at TIMESTAMP, batch_id BIGINT"
+                       "partition INT, offset BIGINT, dt STRING, query_id STRING, batch_id BIGINT")
+DOC_TABLE_SCHEMA = "mid STRING, doc STRING, dt STRING, query_id STRING, batch_id BIGINT"
+QUARANTINE_SCHEMA = "partition INT, offset BIGINT, ingest_ts TIMESTAMP, value STRING, reason STRING, query_id STRING, batch_id BIGINT"
+COMMITS_SCHEMA = ("topic STRING, group_id STRING, partition INT, until_offset BIGINT, committed_at TIMESTAMP, "
+                  "query_id STRING, batch_id BIGINT")
+BATCH = ["query_id", "batch_id"]
 COUNTS_SCHEMA = "batch_id BIGINT, entries BIGINT, new_devices BIGINT"
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -68,6 +72,16 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def query_id(spark: SparkSession, checkpoint: str) -> str | None:
+    """Id of the query that owns ``checkpoint``, or None before its first start."""
+    try:
+        return spark.read.schema("id STRING").json(f"{checkpoint}/metadata").first()["id"]
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class DauTableBatch:
     """foreachBatch body of the resumable DAU table (and its JSON variant).
 
@@ -77,8 +91,8 @@ class DauTableBatch:
     2. Each (dt, mid) of the batch's session entries keeps its earliest entry.
     3. Keys already written by earlier batches are dropped: the table is the
        per-day device state, so a device counts as seen exactly when its
-       write has been committed. Only the touched days' keys are read.
-    4. New rows are written into (dt, batch_id) partitions, and their count
+       write has been committed. Only the batch's own days are read.
+    4. New rows are written into (dt, query, batch) partitions, and their count
        per day into ``paths.written`` when given.
     5. Only then, the batch's per-partition end offsets are committed.
 
@@ -89,46 +103,50 @@ class DauTableBatch:
     """
 
     def __init__(self, spark: SparkSession, paths: TablePaths, topic: str = LOG_TOPIC,
-                 group: str = "dau_app_group", tz: str = "UTC", documents: bool = False, console_rows: int = 0):
+                 group: str = "dau_app_group", tz: str = "UTC", documents: bool = False, to_console: bool = False):
         self.spark = spark
         self.paths = paths
         self.topic = topic
         self.group = group
         self.tz = tz
         self.documents = documents
-        self.console_rows = console_rows
+        self.to_console = to_console
+        self.query = None
 
     def new_rows(self, records: DataFrame, batch_id: int) -> DataFrame:
         entries = with_day_hour(records.where(F.col("ok") & F.col("is_entry")), self.tz)
         payload = ["uid", "ar", "ch", "vc", "hr"] + (["value"] if self.documents else [])
         firsts = first_per_key(entries, KEY, WINNER_ORDER, payload)
         schema = DOC_TABLE_SCHEMA if self.documents else STREAM_TABLE_SCHEMA
-        seen = (read_or_empty(self.spark, self.paths.table, schema)
-                .where(F.col("batch_id") != F.lit(batch_id))
-                .join(firsts.select("dt").distinct(), on="dt", how="left_semi")
-                .select(*KEY))
+        # A list of days prunes the table's folders; it has one entry per event day in the batch.
+        days = [row["dt"] for row in firsts.select("dt").distinct().collect()]
+        own = (F.col("query_id") == F.lit(self.query)) & (F.col("batch_id") == F.lit(batch_id))
+        seen = read_or_empty(self.spark, self.paths.table, schema).where(F.col("dt").isin(days) & ~own).select(*KEY)
         fresh = firsts.join(seen, on=KEY, how="left_anti")
         if self.documents:
             doc = event_document(F.col("value"), {"dt": F.col("dt"), "hr": F.col("hr")})
-            return fresh.select("mid", doc.alias("doc"), "dt", F.lit(batch_id).alias("batch_id"))
+            return fresh.select("mid", doc.alias("doc"), "dt", *self.marks(batch_id))
         return fresh.select("mid", "uid", "ar", "ch", "vc", "hr", "ts", "partition", "offset", "dt",
-                            F.lit(batch_id).alias("batch_id"))
+                            *self.marks(batch_id))
+
+    def marks(self, batch_id: int) -> list[Column]:
+        return [F.lit(self.query).alias("query_id"), F.lit(batch_id).alias("batch_id")]
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        # Parse inside the batch: a batch with few input splits is spread over
-        # the cores first (see parse_records).
+        self.query = self.query or query_id(self.spark, self.paths.checkpoint) or "direct"
         records = parse_records(batch_df, topic=self.topic, keep_value=True).persist()
         try:
             rejects = records.where(~F.col("ok")).select("partition", "offset", "ingest_ts", "value", "reason",
-                                                         F.lit(batch_id).alias("batch_id"))
-            overwrite_partitions(rejects, self.paths.quarantine, ["batch_id"])
+                                                         *self.marks(batch_id))
+            overwrite_partitions(rejects, self.paths.quarantine, BATCH)
             rows = self.new_rows(records, batch_id).persist()
-            overwrite_partitions(rows, self.paths.table, ["dt", "batch_id"])
+            overwrite_partitions(rows, self.paths.table, ["dt", *BATCH])
             if self.paths.written:
-                written = rows.groupBy("dt", "batch_id").agg(F.count(F.lit(1)).alias("rows"))
-                overwrite_partitions(written, self.paths.written, ["batch_id"])
-            if self.console_rows:
-                rows.show(self.console_rows, truncate=False)
+                written = rows.groupBy("dt", *BATCH).agg(F.count(F.lit(1)).alias("rows"))
+                overwrite_partitions(written, self.paths.written, BATCH)
+            if self.to_console:
+                for row in rows.select("doc" if self.documents else F.to_json(F.struct(*DAU_COLUMNS))).toLocalIterator():
+                    print(row[0])
             rows.unpersist()
             self.commit_positions(records, batch_id)
         finally:
@@ -137,8 +155,8 @@ class DauTableBatch:
     def commit_positions(self, records: DataFrame, batch_id: int) -> None:
         ends = pos.next_positions(records, self.topic, self.group)
         ends = ends.select("topic", "group_id", "partition", "until_offset",
-                           F.current_timestamp().alias("committed_at"), F.lit(batch_id).alias("batch_id"))
-        overwrite_partitions(ends, self.paths.commits, ["batch_id"])
+                           F.current_timestamp().alias("committed_at"), *self.marks(batch_id))
+        overwrite_partitions(ends, self.paths.commits, BATCH)
 
 
 def dau_table_stream(records: DataFrame, positions: DataFrame | None, paths: TablePaths,
@@ -160,14 +178,20 @@ def dau_table_stream(records: DataFrame, positions: DataFrame | None, paths: Tab
 
 def run_dau_table(spark: SparkSession, records: DataFrame, positions: DataFrame | None, paths: TablePaths,
                   topic: str = LOG_TOPIC, group: str = "dau_app_group", tz: str = "UTC",
-                  trigger: str | None = "5 seconds", documents: bool = False, console_rows: int = 0,
+                  trigger: str | None = "5 seconds", documents: bool = False, to_console: bool = False,
                   batch_fn: BatchFn | None = None) -> StreamingQuery:
     """Start the resumable DAU table stream (or its JSON-document variant).
 
     Arguments name the topic, consumer group, time zone and folders;
-    restarting with the same ``paths`` resumes from the checkpoint.
+    restarting with the same ``paths`` resumes from the checkpoint. With a new
+    checkpoint on an existing table, each partition starts where the job last
+    committed; the table keeps all rows, and no key is written twice.
     """
-    fn = batch_fn or DauTableBatch(spark, paths, topic, group, tz, documents, console_rows)
+    fn = batch_fn or DauTableBatch(spark, paths, topic, group, tz, documents, to_console)
+    if query_id(spark, paths.checkpoint) is None:
+        own = read_or_empty(spark, paths.commits, COMMITS_SCHEMA).drop("query_id")
+        if not own.isEmpty():
+            positions = own if positions is None else pos.with_own_commits(positions, own)
     return start(dau_table_stream(records, positions, paths, fn), paths.checkpoint, trigger)
 
 

@@ -49,3 +49,44 @@ def test_select_fields(spark):
     df = spark.createDataFrame([(1, "a", 2.0)], "id INT, name STRING, score DOUBLE")
     assert select_fields(df, ["name", "score"]).columns == ["name", "score"]
     assert select_fields(df, None, ["id"]).columns == ["name", "score"]
+
+
+def test_hour_does_not_follow_the_session_zone(spark):
+    from daybook.functions.timefmt import day_hour
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:  # 2025-03-09T02:30:00Z; this wall-clock hour does not exist in Los Angeles
+        row = spark.sql("SELECT 1741487400123 AS ms").select(*day_hour(F.col("ms"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2025-03-09", "02")
+
+
+def test_repeated_members_keep_the_last_value(spark):
+    import json
+
+    from daybook.functions.documents import event_document
+
+    # Made-up messages with repeated members, at the top and inside an object.
+    texts = ['{"a": 1, "a": 2}', '{"b": {"c": 1, "c": 3}}', '{"d": 4}']
+    rows = spark.createDataFrame([(t,) for t in texts], "value STRING")
+    docs = [json.loads(r[0]) for r in rows.select(event_document(F.col("value"), {"dt": F.lit("x")})).collect()]
+    assert docs == [{"a": 2, "dt": "x"}, {"b": {"c": 3}, "dt": "x"}, {"d": 4, "dt": "x"}]
+
+
+def test_tokens_are_cut_before_lower_case(spark):
+    from daybook.functions.text import has_any_token
+
+    rows = spark.createDataFrame([("İred",), ("a Red b",)], "name STRING")
+    assert [r[0] for r in rows.select(has_any_token(F.col("name"), "red")).collect()] == [False, True]
+
+
+def test_text_after_the_object_is_not_json(spark):
+    from daybook.functions.logparse import parse_log
+
+    # Made-up broken messages.
+    good = '{"common": {"mid": "m} x"}, "ts": 5, "start": {}}'
+    texts = [good, good + " xyz", good + good, good + "," + good, '{"common": {}, "ts": NaN}']
+    rows = parse_log(spark.createDataFrame([(t,) for t in texts], "value STRING"), "value", "p")
+    assert [r[0] for r in rows.select("p.reason").collect()] == [None] + ["not_json"] * 4
