@@ -185,7 +185,8 @@ def run_dau_table(spark: SparkSession, records: DataFrame, positions: DataFrame
     Arguments name the topic, consumer group, time zone and folders;
     restarting with the same ``paths`` resumes from the checkpoint. With a new
     checkpoint on an existing table, each partition starts where the job last
-    committed; the table keeps all rows, and no key is written twice.
+    committed; the table keeps all rows, and no key is written twice. This
+    needs each partition's records to land in the order of their offsets.
     """
     fn = batch_fn or DauTableBatch(spark, paths, topic, group, tz, documents, to_console)
     if query_id(spark, paths.checkpoint) is None:
