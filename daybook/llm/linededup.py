@@ -26,8 +26,11 @@ from daybook.operators.graph import landed
 
 SHINGLE_WORDS = 5
 RARITY_BITS = 16
+GROUP_CHARS = 100_000
+BUNDLE = 1_000_000
 _RANDOM = np.random.default_rng(11)
 BYTE_VALUES = _RANDOM.integers(1, 2 ** 63, 256).astype(np.uint64)
+BYTE_VALUES[ord("A"):ord("Z") + 1] = BYTE_VALUES[ord("a"):ord("z") + 1]
 FACTORS = _RANDOM.integers(1, 2 ** 63, SHINGLE_WORDS).astype(np.uint64) | np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
@@ -43,17 +46,36 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return (values ^ values >> np.uint64(32)) * MIX
 
 
+def _text_groups(texts: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
+    """Whole texts joined by line breaks, about ``GROUP_CHARS`` at a time, so that
+    short ones share the cost of a numpy call.
+
+    The array has the number of each text's first line, and the count of all lines.
+    """
+    held, firsts, length = [], [0], 0
+    for text in string_values(texts):
+        held.append(text)
+        firsts.append(firsts[-1] + text.count("\n") + 1)
+        length += len(text)
+        if length >= GROUP_CHARS:
+            yield "\n".join(held), np.array(firsts)
+            held, firsts, length = [], [0], 0
+    if held:
+        yield "\n".join(held), np.array(firsts)
+
+
 def shingles_of(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Line number and hash of every five-word shingle within a line, A-Z in lower case.
 
     Words are hashed as polynomials of their bytes, read off one running sum.
     """
-    data = np.frombuffer(text.encode().lower(), np.uint8)
+    data = np.frombuffer(text.encode(), np.uint8)
     edges = np.flatnonzero(np.diff(np.concatenate([[True], SPACE[data], [True]])))
     starts, ends = edges[::2], edges[1::2]
     count = max(len(starts) - SHINGLE_WORDS + 1, 0)
     room = 1 << max(len(data).bit_length(), 12)
-    sums = np.append(np.uint64(0), np.cumsum(BYTE_VALUES[data] * _powers(BASE, room)[:len(data)]))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * _powers(BASE, room)[:len(data)], out=sums[1:])
     words = _mixed((sums[ends] - sums[starts]) * _powers(INVERSE_BASE, room)[starts])
     lines = np.searchsorted(np.flatnonzero(data == 10), starts)
     shingles = np.zeros(count, np.uint64)
@@ -70,24 +92,39 @@ def _bucket(shingles: np.ndarray) -> np.ndarray:
 def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << RARITY_BITS, np.int64)
     for batch in batches:
-        for text in string_values(batch.column(0)):
+        for text, _ in _text_groups(batch.column(0)):
             np.add.at(counts, _bucket(shingles_of(text)[1]), 1)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
 
-def shingle_rarity(docs: DataFrame) -> np.ndarray:
-    """How often shingles occur in all texts, by hash bucket: a table of fixed size."""
+def rarity_ranks(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """Place of each hash bucket among all, those with the rarest shingles first, and the number of shingles.
+
+    The table has a fixed size, whatever the corpus.
+    """
     counts = docs.select("text").mapInArrow(_shingle_counts, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
     table, rarity = counts.toPandas(), np.zeros(1 << RARITY_BITS, np.int64)
     rarity[table["bucket"]] = table["n"]
-    return rarity
+    ranks = np.empty(len(rarity), np.uint64)
+    ranks[np.argsort(rarity, kind="stable")] = np.arange(len(rarity))
+    return ranks, int(rarity.sum())
+
 
+def _line_sets(text: str, ranks: np.ndarray, chosen: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Distinct shingles by line, rare ones first; line number, start and size of each line's part.
 
-def _line_sets(text: str, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles sorted by line, then rarity; line number, start and size of each line's part."""
+    The rank of a shingle's bucket replaces the bucket in its top bits, so
+    sorting by value sorts by rarity. ``chosen`` marks the lines to look at.
+    """
     lines, shingles = shingles_of(text)
-    order = np.lexsort((shingles, rarity[_bucket(shingles)], lines))
+    if chosen is not None:
+        lines, shingles = lines[chosen[lines]], shingles[chosen[lines]]
+    low = np.uint64(64 - RARITY_BITS)
+    shingles = ranks[_bucket(shingles)] << low | shingles & (np.uint64(1) << low) - np.uint64(1)
+    order = np.argsort(shingles)
+    small = lines[order].astype(np.uint16 if len(lines) and lines[-1] < 1 << 16 else np.int64)
+    order = order[np.argsort(small, kind="stable")]
     lines, shingles = lines[order], shingles[order]
     new = np.ones(len(lines), bool)
     new[1:] = (lines[1:] != lines[:-1]) | (shingles[1:] != shingles[:-1])
@@ -96,53 +133,114 @@ def _line_sets(text: str, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return shingles, lines[starts], starts, np.diff(np.append(starts, len(lines)))
 
 
-def _lists(lengths: np.ndarray, values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
+def _lists(lengths: list[np.ndarray], values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate([[0], *lengths])), pa.int32()), values)
 
 
 def _joined(arrays: list[np.ndarray], kind: type) -> pa.Array:
     return pa.array(np.concatenate([np.zeros(0, kind), *arrays]).astype(kind))
 
 
-def _prefixes(text: Column | str, rarity: np.ndarray, threshold: float) -> Column:
-    """Of each line: number, hash and size of its set, and the shingles that a match must share one of."""
-    @F.arrow_udf("array<struct<line: int, hash: bigint, size: int, prefix: array<bigint>>>")
-    def prefixes(texts: pa.Array) -> pa.Array:
-        counts, numbers, hashes, sizes, lengths, found = [], [], [], [], [], []
-        for value in string_values(texts):
-            shingles, lines, starts, size = _line_sets(value, rarity)
-            length = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
-            counts.append(len(lines))
-            if len(lines):
-                place = np.arange(len(shingles)) - np.repeat(starts, size)
-                numbers.append(lines)
-                hashes.append(np.add.reduceat(_mixed(shingles), starts).view(np.int64))
-                sizes.append(size)
-                lengths.append(length)
-                found.append(shingles[place < np.repeat(length, size)].view(np.int64))
-        prefix = _lists(np.concatenate([np.zeros(0, np.int64), *lengths]), _joined(found, np.int64))
-        rows = pa.StructArray.from_arrays([_joined(numbers, np.int32), _joined(hashes, np.int64), _joined(sizes, np.int32), prefix],
-                                          ["line", "hash", "size", "prefix"])
-        return _lists(np.array(counts), rows)
-
-    return prefixes(text)
-
-
-def _chosen_sets(text: Column | str, lines: Column | str, rarity: np.ndarray) -> Column:
+def _by_text(lines: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of the sorted ``lines`` each text of a group has, and their numbers within it."""
+    counts = np.diff(np.searchsorted(lines, firsts))
+    return counts, lines - np.repeat(firsts[:-1], counts)
+
+
+def _set_hashes(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(_mixed(shingles), starts) if len(starts) else np.zeros(0, np.uint64)
+
+
+def _line_marks(text: Column | str, ranks: np.ndarray) -> Column:
+    """Number of each line, with the hash and size of its set."""
+    @F.arrow_udf("array<struct<line: int, hash: bigint, size: int>>")
+    def marks(texts: pa.Array) -> pa.Array:
+        counts, numbers, hashes, sizes = [], [], [], []
+        for group, firsts in _text_groups(texts):
+            shingles, lines, starts, size = _line_sets(group, ranks)
+            count, number = _by_text(lines, firsts)
+            counts.append(count)
+            numbers.append(number)
+            hashes.append(_set_hashes(shingles, starts).view(np.int64))
+            sizes.append(size)
+        rows = pa.StructArray.from_arrays([_joined(numbers, np.int32), _joined(hashes, np.int64), _joined(sizes, np.int32)],
+                                          ["line", "hash", "size"])
+        return _lists(counts, rows)
+
+    return marks(text)
+
+
+def _distinct(shingles: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each pair of shingle and set once."""
+    _, kept = np.unique(_mixed(shingles) + hashes, return_index=True)
+    return shingles[kept], hashes[kept], places[kept]
+
+
+def shared_shingles(docs: DataFrame, ranks: np.ndarray, total: int, threshold: float) -> DataFrame:
+    """(shingle, hash, place): prefix shingles that two or more different sets have, with each set's hash.
+
+    The prefix of a set is the part that a matching set must share a shingle
+    with. Most prefix shingles occur once in the corpus, so they cross the
+    network in dense arrays, one for each of many buckets, and go there.
+    """
+    buckets = np.uint64(total // BUNDLE + 1)
+
+    def prefixes(text: str) -> tuple[np.ndarray, ...]:
+        shingles, _, starts, size = _line_sets(text, ranks)
+        place = np.arange(len(shingles)) - np.repeat(starts, size)
+        kept = place < np.repeat(size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1, size)
+        return shingles[kept], np.repeat(_set_hashes(shingles, starts), size)[kept], place[kept]
+
+    def bundle(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        columns = _distinct(*map(np.concatenate, zip(*parts)))
+        bucket = columns[0] % buckets
+        order = np.argsort(bucket, kind="stable")
+        present, counts = np.unique(bucket, return_counts=True)
+        lists = [_lists([counts], pa.array(column[order].astype(kind))) for column, kind in zip(columns, (np.int64, np.int64, np.int32))]
+        return pa.RecordBatch.from_arrays([pa.array(present.astype(np.int64)), *lists], ["bucket", "shingles", "hashes", "places"])
+
+    def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            for text, _ in _text_groups(batch.column(0)):
+                held.append(prefixes(text))
+                count += len(held[-1][0])
+                if count >= BUNDLE:
+                    yield bundle(held)
+                    held, count = [], 0
+        if count:
+            yield bundle(held)
+
+    def shared(rows: pa.Table) -> pa.Table:
+        columns = [rows[name].combine_chunks().flatten().to_numpy() for name in ("shingles", "hashes", "places")]
+        shingles, hashes, places = _distinct(columns[0].view(np.uint64), columns[1].view(np.uint64), columns[2])
+        order = np.argsort(shingles)
+        same = np.diff(shingles[order]) == 0
+        kept = order[np.append(same, False) | np.append(False, same)]
+        return pa.table({"shingle": shingles[kept].view(np.int64), "hash": hashes[kept].view(np.int64), "place": places[kept]})
+
+    return (docs.select("text").mapInArrow(bundles, "bucket bigint, shingles array<bigint>, hashes array<bigint>, places array<int>")
+            .groupBy("bucket").applyInArrow(shared, "shingle bigint, hash bigint, place int"))
+
+
+def _chosen_sets(text: Column | str, lines: Column | str, ranks: np.ndarray) -> Column:
     """The full sets of the chosen lines."""
     @F.arrow_udf("array<struct<line: int, shingles: array<bigint>>>")
-    def sets(texts: pa.Array, chosen: pa.Array) -> pa.Array:
-        counts, numbers, sizes, found = [], [], [], []
-        for value, wanted in zip(string_values(texts), chosen):
-            shingles, lines, _, size = _line_sets(value, rarity)
-            kept = np.isin(lines, wanted.values.to_numpy())
-            counts.append(kept.sum())
-            numbers.append(lines[kept])
-            sizes.append(size[kept])
-            found.append(shingles[np.repeat(kept, size)].view(np.int64))
-        rows = pa.StructArray.from_arrays([_joined(numbers, np.int32), _lists(np.concatenate([np.zeros(0, np.int64), *sizes]),
-                                                                              _joined(found, np.int64))], ["line", "shingles"])
-        return _lists(np.array(counts), rows)
+    def sets(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+        counts, numbers, sizes, found, row = [], [], [], [], 0
+        for group, firsts in _text_groups(texts):
+            chosen = np.zeros(firsts[-1], bool)
+            for first in firsts[:-1]:
+                chosen[first + wanted[row].values.to_numpy()] = True
+                row += 1
+            shingles, found_lines, _, size = _line_sets(group, ranks, chosen)
+            count, number = _by_text(found_lines, firsts)
+            counts.append(count)
+            numbers.append(number)
+            sizes.append(size)
+            found.append(shingles.view(np.int64))
+        rows = pa.StructArray.from_arrays([_joined(numbers, np.int32), _lists(sizes, _joined(found, np.int64))], ["line", "shingles"])
+        return _lists(counts, rows)
 
     return sets(text, lines)
 
@@ -172,20 +270,20 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     a doc_id or text have no such lines; rows with one doc_id count as copies.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    rarity = shingle_rarity(docs)
-    lines = landed(docs.select("doc_id", F.explode(_prefixes("text", rarity, threshold)).alias("found"))
-                   .select(F.struct("doc_id", "found.line").alias("at"), "found.hash", "found.size", "found.prefix"), "lines")
-    firsts = lines.groupBy("hash").agg(F.min(F.struct("at", "size", "prefix")).alias("first")).select("first.*")
-    places = firsts.select("at", "size", F.posexplode("prefix").alias("place", "shingle"))
+    ranks, total = rarity_ranks(docs)
+    lines = landed(docs.select("doc_id", F.explode(_line_marks("text", ranks)).alias("found"))
+                   .select(F.struct("doc_id", "found.line").alias("at"), "found.hash", "found.size"), "lines")
+    firsts = lines.groupBy("hash").agg(F.min("at").alias("at"), F.min("size").alias("size"))
+    places = shared_shingles(docs, ranks, total, threshold).join(firsts, "hash").drop("hash")
     group = W.partitionBy("shingle").orderBy("at")
     shared = (places.withColumn("first", F.first(F.struct("at", "size", "place")).over(group))
               .withColumn("last", F.lead("size").over(group).isNull())
               .where(~F.col("last") | (F.col("first.at") != F.col("at"))).drop("last"))
     shared = landed(shared, "shared-shingles")
     wanted = shared.select("at").distinct().groupBy("at.doc_id").agg(F.collect_list("at.line").alias("lines"))
-    sets = landed(docs.dropDuplicates(["doc_id"]).join(wanted, "doc_id")
-                  .select("doc_id", F.explode(_chosen_sets("text", "lines", rarity)).alias("found"))
-                  .select(F.struct("doc_id", "found.line").alias("at"), "found.shingles"), "line-sets")
+    sets = landed(docs.join(wanted, "doc_id")
+                  .select("doc_id", F.explode(_chosen_sets("text", "lines", ranks)).alias("found"))
+                  .groupBy(F.struct("doc_id", "found.line").alias("at")).agg(F.max("found.shingles").alias("shingles")), "line-sets")
     later = shared.where(F.col("first.at") != F.col("at"))
     near = (later.withColumn("earlier_size", F.col("first.size")).withColumn("earlier_place", F.col("first.place"))
             .where(_candidates(threshold)).select("at", F.col("first.at").alias("earlier")).distinct())
