@@ -7,9 +7,11 @@ position of a (topic, group, partition) is the last write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.operators.graph import landed
+
 BATCH_SECONDS = 5
 
 
@@ -65,6 +67,20 @@ def records_from_positions(records: DataFrame, positions: DataFrame, topic: str,
             .drop("_start"))
 
 
+def one_per_position(records: DataFrame) -> DataFrame:
+    """Rows of a landed log table, without further copies of a topic position.
+
+    Copies are found from positions and row numbers alone and written out, so
+    Spark knows their size. As long as they are few it sends them to the scan,
+    and message texts stay where they were read.
+    """
+    rows = records.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    order = Window.partitionBy("topic", "partition", "offset").orderBy("_file", "_row")
+    copies = (rows.select("_file", "_row", F.row_number().over(order).alias("_copy"))
+              .where(F.col("_copy") > 1).select("_file", "_row"))
+    return rows.join(landed(copies, "repeated-positions"), on=["_file", "_row"], how="left_anti").drop("_file", "_row")
+
+
 def next_positions(records: DataFrame, topic: str, group: str) -> DataFrame:
     """Positions to commit after processing ``records``: one exclusive end per partition."""
     return records.groupBy("partition").agg((F.max("offset") + 1).alias("until_offset")).select(

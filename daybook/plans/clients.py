@@ -275,32 +275,33 @@ GROUP BY ALL
 TRACKED_FIELDS = ["uid", "vc", "ar"]
 
 
-def device_attribute_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def device_attribute_changes(spark: SparkSession, tables_dir: str, block_ms: int = 600_000) -> DataFrame:
     """Each change of a device's user, app version or area from its previous
     valid record, in (ts, partition, offset) order: mid, dt and ts of the
     changing record, the field, its old and new value (nulls compared as
     values, so a login from no user to a user is a change).
 
-    Records are compared inside (device, day) blocks with ``lag``; each
-    block's first record is compared with the previous block's last one
-    through a table with one row per device and day, so no task orders a
-    device's whole history.
+    Records are compared inside short blocks of a device's time with ``lag``;
+    each block's first record is compared with the previous block's last one
+    through a table with one row per device and block. So no task orders a
+    device's whole day, however many records it sends.
     """
     from pyspark.sql import Window
 
     rows = _valid_with_value(spark, tables_dir).where(F.col("mid").isNotNull())
-    rows = shared(rows.select("mid", "dt", "ts", "partition", "offset", *TRACKED_FIELDS))
+    rows = shared(rows.select("mid", "dt", "ts", "partition", "offset", *TRACKED_FIELDS,
+                              F.floor(F.col("ts") / F.lit(block_ms)).alias("block")))
     order = ["ts", "partition", "offset"]
-    inside = Window.partitionBy("mid", "dt").orderBy(*order)
+    inside = Window.partitionBy("mid", "block").orderBy(*order)
     within = rows.select("mid", "dt", "ts", *[F.col(c).alias(f"new_{c}") for c in TRACKED_FIELDS],
                          *[F.lag(c).over(inside).alias(f"old_{c}") for c in TRACKED_FIELDS],
                          (F.row_number().over(inside) > 1).alias("has_prev"))
     within = within.where(F.col("has_prev")).drop("has_prev")
-    ends = rows.groupBy("mid", "dt").agg(F.min(F.struct(*order, *TRACKED_FIELDS)).alias("first"),
-                                         F.max(F.struct(*order, *TRACKED_FIELDS)).alias("last"))
-    previous = Window.partitionBy("mid").orderBy("dt")
-    across = ends.select("mid", "dt", "first", F.lag("last").over(previous).alias("prev")).where(F.col("prev").isNotNull())
-    across = across.select("mid", "dt", F.col("first.ts").alias("ts"),
+    ends = rows.groupBy("mid", "block").agg(F.min(F.struct(*order, "dt", *TRACKED_FIELDS)).alias("first"),
+                                            F.max(F.struct(*order, *TRACKED_FIELDS)).alias("last"))
+    previous = Window.partitionBy("mid").orderBy("block")
+    across = ends.select("mid", "first", F.lag("last").over(previous).alias("prev")).where(F.col("prev").isNotNull())
+    across = across.select("mid", F.col("first.dt").alias("dt"), F.col("first.ts").alias("ts"),
                            *[F.col(f"first.{c}").alias(f"new_{c}") for c in TRACKED_FIELDS],
                            *[F.col(f"prev.{c}").alias(f"old_{c}") for c in TRACKED_FIELDS])
     pairs = within.unionByName(across)

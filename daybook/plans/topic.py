@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators import positions as pos
+from daybook.plans.common import shared
 from daybook.sources.tables import LOG_TOPIC, read_log_records, read_positions
 
 DEFAULT_GROUP = "dau_app_group"
@@ -47,9 +48,9 @@ QUALIFY row_number() OVER (PARTITION BY topic, group_id, partition
 
 def resume_from_positions(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """Records the group still has to process, one per position."""
-    rows = pos.records_from_positions(read_log_records(spark, tables_dir), read_positions(spark, tables_dir),
-                                      LOG_TOPIC, group)
-    return rows.dropDuplicates(["partition", "offset"]).select("partition", "offset", "timestamp", "value")
+    rows = pos.records_from_positions(pos.one_per_position(read_log_records(spark, tables_dir)),
+                                      read_positions(spark, tables_dir), LOG_TOPIC, group)
+    return rows.select("partition", "offset", "timestamp", "value")
 
 
 RESUME_FROM_POSITIONS_SQL = """
@@ -84,24 +85,26 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group with a position on the log topic and per partition of the
     topic: end offset, committed position and distinct offsets still ahead.
 
-    Groups meet partitions through an equi-join on the topic name. Offsets at
-    or beyond each position are counted by joining the position rows (one
-    per group and partition) on partition, so every offset row is tested
-    against one row per group.
+    The committed positions of all groups cut each partition into spans. The
+    offsets of a span are counted once; a group's lag is the sum over the spans
+    from its position on, so the work does not grow with the number of groups.
     """
     offsets = _log_positions(spark, tables_dir).select("topic", "partition", "offset").distinct()
-    ends = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"),
-                                                     F.count(F.lit(1)).alias("n"))
     latest = pos.latest_positions(read_positions(spark, tables_dir)).where(F.col("topic") == LOG_TOPIC)
+    marks = latest.groupBy("partition").agg(F.sort_array(F.collect_set("until_offset")).alias("marks"))
+    known = F.coalesce("marks", F.array().cast("array<bigint>"))
+    passed = F.size(F.filter(known, lambda mark: mark <= F.col("offset")))
+    spans = shared(offsets.join(marks, on="partition", how="left").groupBy("topic", "partition", passed.alias("passed"))
+                   .agg((F.max("offset") + 1).alias("end_offset"), F.count(F.lit(1)).alias("n")))
+    ends = spans.groupBy("topic", "partition").agg(F.max("end_offset").alias("end_offset"), F.sum("n").alias("n"))
     groups = latest.select("topic", "group_id").distinct()
     pairs = ends.join(groups, on="topic").join(
         latest.select("topic", "group_id", "partition", F.col("until_offset").alias("committed")),
         on=["topic", "group_id", "partition"], how="left")
-    # One row per (group, partition): bounded by configuration, broadcast so
-    # offsets are never shuffled by partition (one task per topic partition).
-    ahead = (offsets.join(latest.select("partition", "group_id", "until_offset"), on="partition")
-             .where(F.col("offset") >= F.col("until_offset"))
-             .groupBy("group_id", "partition").agg(F.count(F.lit(1)).alias("ahead")))
+    places = latest.join(marks, on="partition").select(
+        "partition", "group_id", F.array_position("marks", F.col("until_offset")).alias("place"))
+    ahead = (spans.join(places, on="partition").where(F.col("passed") >= F.col("place"))
+             .groupBy("group_id", "partition").agg(F.sum("n").alias("ahead")))
     lag = F.when(F.col("committed").isNull(), F.col("n")).otherwise(F.coalesce(F.col("ahead"), F.lit(0)))
     return (pairs.join(ahead, on=["group_id", "partition"], how="left")
             .select("group_id", "partition", "end_offset", "committed", lag.cast("bigint").alias("lag")))
@@ -171,10 +174,10 @@ def producer_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     group (smallest timestamp, partition, offset) is a partial aggregate, so a
     message repeated very often does not gather in one task.
     """
-    rows = (_log_positions(spark, tables_dir)
-            .where(F.col("value").isNotNull() & (F.length("value") > 0))
-            .select("partition", "offset", "timestamp", F.sha2(F.col("value"), 256).alias("digest"))
-            .dropDuplicates(["partition", "offset"]))
+    rows = shared(_log_positions(spark, tables_dir)
+                  .where(F.col("value").isNotNull() & (F.length("value") > 0))
+                  .select("partition", "offset", "timestamp", F.sha2(F.col("value"), 256).alias("digest"))
+                  .dropDuplicates(["partition", "offset"]))
     first = rows.groupBy("digest").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("f"),
                                       F.count(F.lit(1)).alias("n"))
     first = first.where(F.col("n") > 1).select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from daybook.plans import activity, logs, topic
+from daybook.plans import activity, clients, logs, topic
 
 
 def _plan(df) -> str:
@@ -23,6 +23,20 @@ def test_no_python_udfs(spark, tables_dir):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_message_text_is_not_shuffled(spark, tables_dir):
+    plan = _plan(topic.resume_from_positions(spark, tables_dir))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning(_file" not in plan
+
+
+def test_messages_are_read_once(spark, tables_dir):
+    assert "log_records" not in _plan(topic.producer_duplicates(spark, tables_dir))
+
+
+def test_attribute_changes_do_not_depend_on_the_block_length(spark, small_dir):
+    whole, cut = (clients.device_attribute_changes(spark, small_dir, block_ms=ms) for ms in (10 ** 12, 1_000))
+    assert sorted(map(str, whole.collect())) == sorted(map(str, cut.collect()))
+
+
 def test_first_entry_is_partially_aggregated(spark, tables_dir):
     plan = _plan(activity.dau_records(spark, tables_dir))
     assert "partial_min" in plan
