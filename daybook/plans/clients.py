@@ -10,9 +10,10 @@ cannot change the answer), so raw messages never cross a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.logparse import json_text
 from daybook.plans.common import shared
 from daybook.plans.sql import with_parsed
 
@@ -272,6 +273,55 @@ GROUP BY ALL
 
 
 # Device attributes whose changes are tracked.
+SHOWN_SCHEMA = "displays VARIANT, page STRUCT<page_id VARIANT, item VARIANT>"
+
+
+def display_open_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day and kind of display: items shown, how many of them the
+    same device opened later that day (a detail view of the item), and the
+    rate. Each showing counts anew; copies of a record count once."""
+    rows = _valid_with_value(spark, tables_dir).where(F.col("mid").isNotNull())
+    rows = rows.withColumn("_c", F.from_json("value", SHOWN_SCHEMA, {"allowSingleQuotes": "false"}))
+
+    def member(d: Column, name: str) -> Column:
+        return json_text(F.try_variant_get(d, f"$.{name}", "variant")).alias(name)
+
+    displays = F.filter(F.try_variant_get("_c.displays", "$", "array<variant>"),
+                        lambda d: F.schema_of_variant(d).startswith("OBJECT"))
+    rows = rows.withColumn("shown", F.transform(displays, lambda d: F.struct(member(d, "display_type"), member(d, "item"))))
+    rows = rows.withColumn("viewed", F.when(json_text(F.col("_c.page.page_id")) == "good_detail", json_text(F.col("_c.page.item"))))
+    rows = rows.where((F.size("shown") > 0) | F.col("viewed").isNotNull())
+    rows = shared(_one_per_position(rows, "dt", "mid", "ts", "shown", "viewed"))
+    # The last view alone tells whether any view came after a showing.
+    views = (rows.where(F.col("viewed").isNotNull()).groupBy("dt", "mid", F.col("viewed").alias("item"))
+             .agg(F.max("ts").alias("last_view")))
+    shown = rows.select("dt", "mid", "ts", F.explode("shown").alias("d")).select("dt", "mid", "ts", "d.*")
+    counts = shown.join(views, ["dt", "mid", "item"], "left").groupBy("dt", "display_type").agg(
+        F.count(F.lit(1)).alias("impressions"), F.count(F.when(F.col("last_view") > F.col("ts"), 1)).alias("opened"))
+    return counts.withColumn("open_rate", F.col("opened") / F.col("impressions"))
+
+
+DISPLAY_OPEN_RATE_SQL = with_parsed("""
+, views AS (
+  SELECT dt, mid, json_extract_string(value, '$.page.item') AS item, max(ts) AS last_view FROM events
+  WHERE mid IS NOT NULL AND has_page AND json_extract_string(value, '$.page.page_id') = 'good_detail'
+    AND json_type(value, '$.page.item') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE')
+  GROUP BY ALL),
+elements AS (
+  SELECT dt, mid, ts, unnest(json_extract(value, '$.displays[*]')) AS d FROM events
+  WHERE mid IS NOT NULL AND json_type(value, '$.displays') = 'ARRAY'),
+shown AS (
+  SELECT dt, mid, ts,
+    CASE WHEN json_type(d, '$.item') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN json_extract_string(d, '$.item') END AS item,
+    CASE WHEN json_type(d, '$.display_type') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN json_extract_string(d, '$.display_type') END AS display_type
+  FROM elements WHERE json_type(d) = 'OBJECT')
+SELECT s.dt, display_type, count(*) AS impressions, count(*) FILTER (WHERE last_view > s.ts) AS opened,
+       count(*) FILTER (WHERE last_view > s.ts) / count(*) AS open_rate
+FROM shown s LEFT JOIN views v ON v.dt = s.dt AND v.mid = s.mid AND v.item = s.item GROUP BY ALL
+""")
+
+
 TRACKED_FIELDS = ["uid", "vc", "ar"]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from daybook.plans import activity, batches, clients, documents, identity, logs, quality, search, stored, topic
+from daybook.plans import activity, batches, clients, closing, documents, identity, logs, quality, search, stored, topic
 from tests.compare import assert_same
 
 CASES = {
@@ -61,6 +61,9 @@ CASES = {
     "keyed_upsert": (stored.keyed_upsert, stored.KEYED_UPSERT_SQL),
     "dau_daily_reconcile": (stored.dau_daily_reconcile, stored.DAU_DAILY_RECONCILE_SQL),
     "dau_daily_misfiled": (stored.dau_daily_misfiled, stored.DAU_DAILY_MISFILED_SQL),
+    "dau_day_close": (closing.dau_day_close, closing.DAU_DAY_CLOSE_SQL),
+    "dau_history": (stored.dau_history, stored.DAU_HISTORY_SQL),
+    "display_open_rate": (clients.display_open_rate, clients.DISPLAY_OPEN_RATE_SQL),
     "dau_backfill": (stored.dau_backfill, stored.DAU_BACKFILL_SQL),
     "dau_incremental_run": (stored.dau_incremental_run, stored.DAU_INCREMENTAL_RUN_SQL),
     "page_views_by_day": (clients.page_views_by_day, clients.PAGE_VIEWS_BY_DAY_SQL),
@@ -81,7 +84,7 @@ CASES = {
 
 # The tables with nulls, repeated rows and repeated keys exercise the parser
 # and every report that counts or deduplicates.
-ODD_CASES = ["session_lengths", "device_attribute_changes", "log_parse", "log_rejects", "session_entries", "dau_records", "entries_per_batch", "keyed_upsert",
+ODD_CASES = ["dau_day_close", "dau_history", "display_open_rate", "session_lengths", "device_attribute_changes", "log_parse", "log_rejects", "session_entries", "dau_records", "entries_per_batch", "keyed_upsert",
              "replayed_records", "producer_duplicates", "dau_daily_reconcile", "search_highlight", "consumer_lag"]
 
 
