@@ -290,8 +290,9 @@ def display_open_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
                         lambda d: F.schema_of_variant(d).startswith("OBJECT"))
     rows = rows.withColumn("shown", F.transform(displays, lambda d: F.struct(member(d, "display_type"), member(d, "item"))))
     rows = rows.withColumn("viewed", F.when(json_text(F.col("_c.page.page_id")) == "good_detail", json_text(F.col("_c.page.item"))))
-    rows = rows.where((F.size("shown") > 0) | F.col("viewed").isNotNull())
-    rows = shared(_one_per_position(rows, "dt", "mid", "ts", "shown", "viewed"))
+    # Filtered only after the shuffle: before it, the filter would parse every message again.
+    rows = _one_per_position(rows, "dt", "mid", "ts", "shown", "viewed")
+    rows = shared(rows.where((F.size("shown") > 0) | F.col("viewed").isNotNull()))
     # The last view alone tells whether any view came after a showing.
     views = (rows.where(F.col("viewed").isNotNull()).groupBy("dt", "mid", F.col("viewed").alias("item"))
              .agg(F.max("ts").alias("last_view")))
