@@ -109,14 +109,10 @@ def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each document resembles those labelled as good, against all documents."""
-    docs = documents(spark, tables_dir).select("doc_id", "text")
-    good = labels(spark, tables_dir).where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    codes = crossentropy.vocabulary(docs)
-    models = crossentropy.fit(docs.join(good, "doc_id", "left"), F.col("good"), codes)
-    scored = docs.select("doc_id", crossentropy.text_losses("text", codes, *models).alias("loss"))
-    return scored.select("doc_id", F.col("loss.characters").alias("n_tokens"), F.col("loss.target").alias("target_loss"),
-                         F.col("loss.background").alias("background_loss"),
-                         (F.col("loss.target") - F.col("loss.background")).alias("score"))
+    good = labels(spark, tables_dir).where("quality = 1").select("doc_id")
+    scored = crossentropy.likeness(documents(spark, tables_dir), good)
+    return scored.select("doc_id", F.col("characters").alias("n_tokens"), F.col("target").alias("target_loss"),
+                         F.col("background").alias("background_loss"), (F.col("target") - F.col("background")).alias("score"))
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -157,13 +157,75 @@ def test_phrases_follow_the_definition():
     assert language.phrase_counts([np.array(text, np.uint16)], [table])[0, 0] == phrases
 
 
-def test_losses_are_of_a_distribution(spark):
-    docs = docs_of(spark, ["abcabcabc " * 30, "zzyyxx " * 40, None, ""])
-    codes = crossentropy.vocabulary(docs)
-    target, background = crossentropy.fit(docs, F.col("doc_id") == 0, codes)
-    chances = np.exp(-target.astype(float)).reshape(-1, crossentropy.SYMBOLS).sum(axis=1)
-    assert np.allclose(chances, 1, atol=1e-3)
-    rows = docs.select("doc_id", crossentropy.text_losses("text", codes, target, background).alias("x")).collect()
-    score = {r["doc_id"]: r["x"]["target"] - r["x"]["background"] for r in rows}
+def plain_losses(texts, is_target):
+    """Mean losses of each text under both models, and each context's sum of chances, counted one character at a time."""
+    letters = {c for text in texts for c in (text or "").lower()}
+    models = []
+    for chosen in (is_target, [True] * len(texts)):
+        counts, seen = Counter(), Counter()
+        for text in (text for text, one in zip(texts, chosen) if one and text):
+            padded = [None] * 3 + list(text.lower())
+            for i in range(3, len(padded)):
+                for n in range(4):
+                    counts[tuple(padded[i - n:i + 1])] += 1
+                    seen[tuple(padded[i - n:i])] += 1
+
+        def chance(context, last, counts=counts, seen=seen):
+            total = (1 - sum(crossentropy.WEIGHTS)) / len(letters)
+            for n, weight in zip((3, 2, 1, 0), crossentropy.WEIGHTS):
+                before = tuple(context[3 - n:])
+                total += weight * (counts[(*before, last)] / seen[before] if seen[before] else 1 / len(letters))
+            return total
+
+        models.append(chance)
+    means, sums = [], []
+    for text in texts:
+        padded = [None] * 3 + list((text or "").lower())
+        places = range(3, len(padded))
+        means.append([-sum(np.log(chance(padded[i - 3:i], padded[i])) for i in places) / max(len(places), 1) for chance in models])
+        sums += [sum(chance(padded[i - 3:i], c) for c in letters) for i in places[:5] for chance in models]
+    return np.array(means), sums
+
+
+@pytest.mark.parametrize("chunk_bytes", [crossentropy.CHUNK_BYTES, 300])
+def test_losses_are_of_a_distribution(spark, chunk_bytes):
+    texts = ["abcabcabc " * 30, "zzyyxx " * 40, None, "", "a", "\0\U0010ffff İΣ", "Abc zyx 0123456789 äöüß"]
+    want, sums = plain_losses(texts, [i in (0, 6) for i in range(len(texts))])
+    assert np.allclose(sums, 1, atol=1e-3)
+    docs = docs_of(spark, texts).unionByName(spark.createDataFrame([(None, texts[0], "s", 0, "clash")], DOCS))
+    targets = spark.createDataFrame([(0,), (6,), (6,), (99,), (None,)], "doc_id BIGINT")
+    found = crossentropy.likeness(docs.where("doc_id IS NOT NULL"), targets, chunk_bytes=chunk_bytes).collect()
+    rows = {r["doc_id"]: r for r in found}
+    assert len(found) == len(texts)
+    assert np.allclose([[rows[i]["target"], rows[i]["background"]] for i in range(len(texts))], want)
+    assert [rows[i]["characters"] for i in range(len(texts))] == [len((text or "").lower()) for text in texts]
+    score = {i: r["target"] - r["background"] for i, r in rows.items()}
     assert score[0] < 0 < score[1] and score[2] == score[3] == 0
-    assert Counter(r["x"]["characters"] for r in rows)[0] == 2
+    assert crossentropy.likeness(docs, targets, chunk_bytes=chunk_bytes).where("doc_id IS NULL").count() == 1
+    assert crossentropy.likeness(docs.limit(0), targets).count() == 0
+
+
+@pytest.mark.parametrize("slice_chars, table_size", [(1_000_000, 1 << 25), (50, 10), (7, 1 << 25)])
+def test_sliced_texts_have_the_same_grams(monkeypatch, slice_chars, table_size):
+    monkeypatch.setattr(crossentropy, "SLICE_CHARS", slice_chars)
+    monkeypatch.setattr(crossentropy, "TABLE_SIZE", table_size)
+    texts, bits = ["abcabcabc " * 30, "", "a", "\0\U0010ffff é", "xyz" * 20], crossentropy.SYMBOL_BITS
+    found, want = Counter(), Counter()
+    for rows, parts in crossentropy._parts(texts):
+        context, following, numbers = crossentropy._grams(parts)
+        places = np.repeat(rows, [len(part) - 3 for part in parts])
+        found.update(zip(places.tolist(), context[numbers].tolist(), following[numbers].tolist()))
+    for row, text in enumerate(texts):
+        points = [0, 0, 0, *(ord(c) + 1 for c in text)]
+        want.update((row, points[i] << 2 * bits | points[i + 1] << bits | points[i + 2], points[i + 3]) for i in range(len(text)))
+    assert found == want
+
+
+def test_rare_scripts_are_told_apart(spark):
+    """Characters that are rare among all texts still count one by one."""
+    common = "".join(chr(ord("a") + i) for i in range(26)) + "0123456789 .,;:!?"
+    texts = [common * 200, "дом лес " * 5, "река поле " * 5, "лес дом " * 5]
+    docs = docs_of(spark, texts)
+    rows = crossentropy.likeness(docs, docs.where("doc_id = 1").select("doc_id")).collect()
+    score = {r["doc_id"]: r["target"] - r["background"] for r in rows}
+    assert score[1] < score[3] < score[2]
