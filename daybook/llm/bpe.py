@@ -91,7 +91,9 @@ def pieces(text: str, size: int = PIECE_CHARS) -> list[tuple[int, str]]:
     found, plain, length, run = [], [], 0, 0
     for unit, unsplit in _units(text):
         if plain and (unsplit or length + len(unit) > size):
-            found.append((0, "".join(plain)))
+            # White space before a word is two matches, but only one where the text ends.
+            last = [plain.pop()] if len(plain) > 1 and regex.fullmatch(r"\s+", plain[-1]) else []
+            found += [(0, "".join(part)) for part in (plain, last) if part]
             plain, length = [], 0
         if unsplit:
             run += 1

@@ -26,7 +26,9 @@ def made_up_texts() -> list[str | None]:
     mixed = "".join(pick.choice(["the", " ", "\n", "  ", "'s", "42", "!?", "\x1c", "　", "世界", "🙂", "<|endoftext|>"])
                     for _ in range(3000))
     return [None, "", " ", "plain words", letters, letters + " " + letters[:1500] + "<|endoftext|>" + letters, mixed,
-            " " * 2500 + "end", "a" * 3000, "世" * 2000, "<|endoftext|>" * 200, "1" * 1500 + "'s" * 700]
+            " " * 2500 + "end", "a" * 3000, "世" * 2000, "<|endoftext|>" * 200, "1" * 1500 + "'s" * 700,
+            "x\n\n" + "a" * 1200, "x\n\n" + "=" * 1200 + "\n\n\n" + "-" * 1200 + "\n\n", "\n\n" + "b" * 1200,
+            "x\n \n" + "a1" * 600 + "\r\n\r\n" + "a" * 1200, "x" * 697 + "\n\n" + "a1" * 600]
 
 
 @pytest.mark.parametrize("piece_chars", [700, bpe.PIECE_CHARS])
