@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import bpe, crossentropy, language, linededup, mixing, neighbours, simhash, toxicity, warc
+from daybook.llm import (bpe, crossentropy, infill, language, linededup, mixing, neighbours, quality, simhash, toxicity,
+                         warc)
 from daybook.llm.vector_groups import near_vector_groups
 from daybook.operators.graph import landed
 from daybook.session import run_folder
@@ -123,3 +124,21 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     blocks, directory = warc.build_index(captures)
     wanted = pages.select(warc.capture_keys("url", "page_id").alias("key"))
     return warc.read_records(warc.find_captures(wanted, blocks, directory), folder)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; the model never sees the labels of fold 1 of 3."""
+    docs = documents(spark, tables_dir)
+    seen = labels(spark, tables_dir).where(fold("doc_id", 3) != 1)
+    model = quality.fit(quality.labelled_sample(docs, seen))
+    scored = docs.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), quality.quality("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text and restored from it, as digests."""
+    rows = infill.fill_in_middle(documents(spark, tables_dir))
+    restored = infill.restored("output", "form")
+    return rows.select("row.doc_id", F.col("tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
