@@ -4,9 +4,11 @@ One ``from_json`` pass reads only the members the jobs use (``common``,
 ``page.last_page_id``, ``ts``); everything else in the message, such as long
 error texts or display arrays, is skipped by the streaming JSON reader. The
 scalar members are read as VARIANT, so their JSON type (string, number,
-null, other) is known exactly. Messages whose ``common`` or ``page`` is not
-an object, and text that is not a JSON object, are rare; only they are
-parsed a second time, as VARIANT, to classify them. No Python runs per row.
+null, other) is known exactly. The parser stops at the end of the first value,
+so the message is read as the first element of an array whose second element
+holds the message's hash: they are all there is only if nothing follows the
+object. A member that comes out null though its name occurs in the text is
+rare; only such messages are read again. No Python runs per row.
 
 Rules:
 
@@ -30,14 +32,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Fast path: the members the jobs use, typed so that well-formed messages need
-# no further type checks on objects. Scalars stay VARIANT to keep their JSON type.
-LOG_JSON_SCHEMA = ("common STRUCT<mid VARIANT, uid VARIANT, ar VARIANT, ch VARIANT, vc VARIANT>, "
-                   "page STRUCT<last_page_id VARIANT>, ts VARIANT, _bad STRING")
+# The members the jobs use; scalars stay VARIANT to keep their JSON type.
+LOG_JSON_SCHEMA = ("ARRAY<STRUCT<common STRUCT<mid VARIANT, uid VARIANT, ar VARIANT, ch VARIANT, vc VARIANT>, "
+                   "page STRUCT<last_page_id VARIANT>, ts VARIANT, message_hash BIGINT>>")
 
 # Strict JSON: neither single-quoted keys and strings nor NaN are JSON.
-LOG_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false",
-                    "allowNonNumericNumbers": "false"}
+LOG_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Event times must fall before 10000-01-01T00:00:00Z.
 MAX_TS_EXCLUSIVE = 253402300800000
@@ -50,11 +50,6 @@ COMMON_FIELDS = ["mid", "uid", "ar", "ch", "vc"]
 REJECT_REASONS = ["not_json", "no_ts", "bad_ts", "bad_page", "no_mid"]
 
 
-def _member(obj: Column, name: str) -> Column:
-    """Member ``name`` of a VARIANT object as VARIANT; SQL null if absent or not an object."""
-    return F.try_variant_get(obj, f"$.{name}", "variant")
-
-
 def _json_null(v: Column) -> Column:
     return F.coalesce(F.is_variant_null(v), F.lit(False))
 
@@ -71,38 +66,34 @@ def parse_log(df: DataFrame, value_col: str = "value", into: str = "_p") -> Data
     Fields: mid, uid, ar, ch, vc, has_page, last_page_id, is_entry, ts, ok,
     reason.
 
-    Two tiers: ``from_json`` with object-typed ``common`` and ``page``
-    handles well-formed messages. A message it cannot convert (not JSON, not
-    an object, or ``common``/``page`` of another type) sets ``_bad``; only
-    those rare rows are parsed again as VARIANT to learn the exact types.
     The derivation is staged in separate projections so that every
     intermediate value is computed once per row.
     """
     value = F.col(value_col)
-    stage = df.withColumn("_j", F.from_json(value, LOG_JSON_SCHEMA, LOG_JSON_OPTIONS))
-    stage = stage.withColumn("_v", F.when(F.col("_j._bad").isNotNull(), F.try_parse_json(value)))
-
-    # 1. The members as VARIANT, from whichever tier applies.
-    j, v = F.col("_j"), F.col("_v")
-    bad = j["_bad"].isNotNull()
-    v_common, v_page = _member(v, "common"), _member(v, "page")
-
-    def pick(exact: Column, fast: Column) -> Column:
-        return F.when(bad, exact).otherwise(fast)
-
-    members = {f"_m_{name}": pick(_member(v_common, name), j["common"][name]) for name in COMMON_FIELDS}
-    members["_m_last"] = pick(_member(v_page, "last_page_id"), j["page"]["last_page_id"])
-    members["_m_ts"] = pick(_member(v, "ts"), j["ts"])
-    # The parser stops after the first object. Where text may follow it, the
-    # message must also be the only element of an array around it.
-    around = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    followed = value.rlike(r"\}\s*[^\s,\]\}]|\}\s*,\s*\{") & (
-        around.isNull() | F.try_variant_get(around, "$[1]", "variant").isNotNull())
-    members["_not_json"] = j.isNull() | followed | (bad & ~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
-    members["_has_page"] = pick(F.coalesce(F.schema_of_variant(v_page).startswith("OBJECT"), F.lit(False)),
-                                j["page"].isNotNull())
-    members["_page_present"] = pick(v_page.isNotNull() & ~_json_null(v_page), j["page"].isNotNull())
-    stage = stage.select("*", *[c.alias(n) for n, c in members.items()]).drop("_j", "_v")
+    mark = F.xxhash64(value)
+    text = F.concat(F.lit("["), value, F.lit(',{"message_hash":'), mark.cast("string"), F.lit("}]"))
+    stage = df.withColumn("_j", F.from_json(text, LOG_JSON_SCHEMA, LOG_JSON_OPTIONS))
+    message, page = F.col("_j")[0], F.col("_j")[0]["page"]
+
+    # 1. The members. One that is null is absent, or of another type than expected.
+    def named(name: str) -> Column:
+        return value.contains(name) | value.contains("\\u")
+
+    unsure = message["ts"].isNull() | (page.isNull() & named('"page"')) | (
+        page.isNotNull() & page["last_page_id"].isNull() & named('"last_page_id"'))
+    again = {"_texts": "page STRING, ts STRING", "_page": "page STRUCT<last_page_id STRING>"}
+    stage = stage.select("*", *[F.when(unsure, F.from_json(value, schema, LOG_JSON_OPTIONS)).alias(name)
+                                for name, schema in again.items()])
+    members = {f"_m_{name}": message["common"][name] for name in COMMON_FIELDS}
+    members["_m_last"] = page["last_page_id"]
+    members["_m_ts"] = message["ts"]
+    alone = (F.size("_j") == 2) & (F.col("_j")[1]["message_hash"] == mark) & message.isNotNull()
+    members["_not_json"] = ~F.coalesce(alone, F.lit(False))
+    members["_has_page"] = page.isNotNull() | F.col("_page.page").isNotNull()
+    members["_page_present"] = page.isNotNull() | F.col("_texts.page").isNotNull()
+    members["_last_other"] = page["last_page_id"].isNull() & F.col("_page.page.last_page_id").isNotNull()
+    members["_ts_other"] = message["ts"].isNull() & F.col("_texts.ts").isNotNull()
+    stage = stage.select("*", *[c.alias(n) for n, c in members.items()]).drop("_j", *again)
 
     # 2. Typed values.
     last_v, ts_v = F.col("_m_last"), F.col("_m_ts")
@@ -112,9 +103,9 @@ def parse_log(df: DataFrame, value_col: str = "value", into: str = "_p") -> Data
     empty_last = (F.schema_of_variant(last_v) == "STRING") & (last_v.cast("string") == F.lit(""))
     typed = {name: json_text(F.col(f"_m_{name}")) for name in COMMON_FIELDS}
     typed["_last_page_id"] = F.when(has_page, json_text(last_v))
-    typed["_is_entry"] = has_page & (last_v.isNull() | _json_null(last_v) | F.coalesce(empty_last, F.lit(False)))
+    typed["_is_entry"] = has_page & ~F.col("_last_other") & (last_v.isNull() | _json_null(last_v) | F.coalesce(empty_last, F.lit(False)))
     typed["_ts"] = F.when(ts_text.rlike(r"^-?[0-9]+$"), ts_text.try_cast("bigint"))
-    typed["_no_ts"] = ts_v.isNull() | _json_null(ts_v)
+    typed["_no_ts"] = (ts_v.isNull() & ~F.col("_ts_other")) | _json_null(ts_v)
     stage = stage.select("*", *[c.alias(n) for n, c in typed.items()])
 
     # 3. Reason and the output struct.

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.documents import last_members
+from daybook.functions.documents import last_members, only_value
 from daybook.operators.graph import landed
 from daybook.session import run_folder
 from daybook.sources.tables import read_log_records
@@ -33,11 +33,7 @@ def parse_changes(records: DataFrame) -> DataFrame:
     copies are still present.
     """
     rows = records.where(F.col("topic") == CHANGE_TOPIC).select("partition", "offset", "timestamp", "value")
-    # As an array of one, text after the object is noticed.
-    texts = F.concat(F.lit("["), last_members(F.col("value")), F.lit("]"))
-    rows = rows.withColumn("around", F.try_parse_json(texts))
-    only = F.when(F.try_variant_get("around", "$[1]", "variant").isNull(), F.try_variant_get("around", "$[0]", "variant"))
-    rows = rows.withColumn("change", only)
+    rows = rows.withColumn("text", last_members(F.col("value"))).withColumn("change", only_value(F.col("text")))
     change, data = F.col("change"), F.try_variant_get("change", "$.data", "variant")
     rows = rows.select(
         _typed(change, "$.database", "STRING", "string").alias("database"),

@@ -20,11 +20,11 @@ def _no_json(constant: str):
 
 def message_shape(text: str | None) -> str | None:
     """The sorted distinct [path, type] pairs of a JSON object, as JSON text;
-    null for any other text. Elements of an array share the path ``name[]``."""
+    null for any other text or one nested too deeply to be read. Elements of an array share the path ``name[]``."""
     try:
         # Only the types count, so numbers need not be converted.
         message = json.loads(text or "", parse_int=lambda _: 0.0, parse_float=lambda _: 0.0, parse_constant=_no_json)
-    except ValueError:
+    except (ValueError, RecursionError):
         return None
     if not isinstance(message, dict):
         return None

@@ -29,7 +29,8 @@ def test_any_split_into_runs_gives_one_result(spark):
     texts = [change("insert", 1, id=1, a="x"), change("delete", 5, id=1), change("update", 3, id=1, a="late"),
              change("delete", 1, id=2), change("insert", 2, id=2, b=[1, {"c": None}]), change("update", 9, id=3),
              change("Insert", 1, id=4), change("insert", "1", id=4), change("insert", 1, id=4.5), change("insert", 1),
-             change("insert", 1, id=4) + " more", change("insert", 1, id=2 ** 63), "{", "", None, "[]",
+             change("insert", 1, id=4) + " more", change("insert", 1, id=2 ** 63), "{", "", None, "[]", "[" * 20_000,
+             *[change("insert", 1, id=4) + end for end in ("}", "]", ",", ",5", "],[1")],
              '{"database":"shop","table":"orders","type":"insert","ts":1,"data":{"id":7,"id":8}}']
     rows = spark.createDataFrame([(text, changes.CHANGE_TOPIC, 0, i) for i, text in enumerate(texts)],
                                  "value STRING, topic STRING, partition INT, offset BIGINT")
@@ -40,7 +41,7 @@ def test_any_split_into_runs_gives_one_result(spark):
     root = run_folder(spark, "changes-test")
     whole = changes.sync_changes(rows, f"{root}/whole", f"{root}/whole-rejects")
     assert rows_of(changes.current_rows(whole)) == want
-    assert spark.read.parquet(f"{root}/whole-rejects").count() == 10
+    assert spark.read.parquet(f"{root}/whole-rejects").count() == 16
     table = None
     for i in (2, 0, 1):
         table = changes.sync_changes(rows.where(f"offset % 3 = {i}"), f"{root}/{i}", f"{root}/{i}-rejects", table)

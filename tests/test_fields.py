@@ -5,7 +5,8 @@ from daybook.plans.fields import field_profile
 
 def test_paths_types_and_copies(spark):
     # Made-up messages for this test, some of them not JSON objects.
-    texts = ['{"a":1,"b":[{"c":null},{"c":"x"},[true]],"a":{"d.e":2.5}}', '{"a":7,"b":[]}', "[1]", '{"a":NaN}', '{"a":1} x', "", None]
+    texts = ['{"a":1,"b":[{"c":null},{"c":"x"},[true]],"a":{"d.e":2.5}}', '{"a":7,"b":[]}', "[1]", '{"a":NaN}', '{"a":1} x', "", None, "[" * 20_000,
+             '{"a":' * 20_000 + "1" + "}" * 20_000]
     rows = spark.createDataFrame([(text, 0, i) for i, text in enumerate(texts)], "value STRING, partition INT, offset BIGINT")
     rows = rows.selectExpr("*", "timestamp_seconds(offset) AS timestamp")
     got = field_profile(rows.unionByName(rows)).selectExpr("path", "type", "records", "unix_seconds(first_seen)", "unix_seconds(last_seen)")

@@ -49,6 +49,12 @@ EDGE_ROWS = [
     ('{"common":"x","page":{},"ts":1704074400000}', "no_mid"),
     ('{"common":{"mid":true},"page":{"last_page_id":"a"},"ts":1704074400000}', "filtered"),
     ('{"common":{"mid":"p","ch":true,"vc":{"a":1},"ar":1.5},"page":{},"ts":"0017"}', "kept"),
+    *[('{"common":{"mid":"q"},"page":{},"ts":5}' + end, "not_json") for end in ("}", "]", ",", ",5", ',"x"', ',{"a":1}', "{}", "],[1")],
+    ('{"common":{"mid":"g"},"ts":5} \n', "filtered"),
+    ('{"common":{"mid":"g"},"page":{"last_page_id":{"a":1,"a":2}},"ts":5}', "filtered"),
+    ('{"common":{"mid":"g"},"ts":{"a":1,"a":2}}', "bad_ts"),
+    ('{"common":{"mid":"g"},"p\\u0061ge":"x","ts":5}', "bad_page"),
+    ("[" * 20_000, "not_json"),
 ]
 
 
