@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,3 +72,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], schema)
+
+
+def read_folders(spark: SparkSession, path: str, schema: str, column: str, values: Sequence) -> DataFrame:
+    """Rows of a partitioned table with one of ``values`` in its first partition
+    column. Only those folders are listed and read, so the cost does not grow
+    with the age of the table. Folders that do not exist hold no rows."""
+    folders = ",".join(f"{column}={value}" for value in values)
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{{{folders}}}")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

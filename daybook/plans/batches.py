@@ -121,45 +121,3 @@ routed AS (SELECT *, strftime(make_timestamp(batch_id * 5000000), '%Y-%m-%d') AS
 SELECT index_day, mid, uid, ar, ch, vc, dt, hr, ts FROM routed
 QUALIFY row_number() OVER (PARTITION BY index_day, mid ORDER BY batch_id DESC, ts DESC, partition DESC, "offset" DESC) = 1
 """)
-
-
-# One day of 5-second micro-batches: the block size of the running watermark.
-BATCHES_PER_DAY = 86_400 // BATCH_SECONDS
-
-
-def late_entries_by_day(spark: SparkSession, tables_dir: str, delay_ms: int = 25 * 3_600_000) -> DataFrame:
-    """Session entries per event day that a 5-second stream with an event-time
-    watermark of ``delay_ms`` drops as too late, replayed from the landed log.
-
-    The stream's watermark for batch N is the largest event time (capped at
-    ingest time, as in the expiring dedup) of batches before N, minus the
-    delay; an entry at or before it is dropped. The running maximum is taken
-    within each day of batches and across days from one row per day, so no
-    task orders the whole history. These are the entries a batch backfill
-    has to recover.
-    """
-    from pyspark.sql import Window
-
-    rows = _records_with_batch(spark, tables_dir).where(F.col("ok") & F.col("is_entry"))
-    rows = rows.select("dt", "batch_id", F.least(F.col("ts"), F.unix_millis(F.col("ingest_ts"))).alias("t"))
-    rows = shared(rows.withColumn("block", F.floor(F.col("batch_id") / F.lit(BATCHES_PER_DAY))))
-    per_batch = rows.groupBy("block", "batch_id").agg(F.max("t").alias("m"))
-    within = Window.partitionBy("block").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    per_batch = per_batch.withColumn("prior_in_block", F.max("m").over(within))
-    blocks = per_batch.groupBy("block").agg(F.max("m").alias("block_max"))
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("block", F.max("block_max").over(earlier).alias("prior_blocks"))
-    marks = per_batch.join(blocks, on="block").select(
-        "batch_id", (F.greatest("prior_in_block", "prior_blocks") - F.lit(delay_ms)).alias("watermark"))
-    late = rows.join(marks, on="batch_id").where(F.col("t") <= F.col("watermark"))
-    return late.groupBy("dt").agg(F.count(F.lit(1)).alias("late_entries"))
-
-
-LATE_ENTRIES_BY_DAY_SQL = with_parsed("""
-, e AS (SELECT dt, CAST(floor(epoch_us(ingest_ts) / 5000000) AS BIGINT) AS batch_id,
-               least(ts, epoch_ms(ingest_ts)) AS t FROM entries),
-b AS (SELECT batch_id, max(t) AS m FROM e GROUP BY batch_id),
-w AS (SELECT batch_id, max(m) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 90000000
-             AS watermark FROM b)
-SELECT e.dt, count(*) AS late_entries FROM e JOIN w USING (batch_id) WHERE e.t <= w.watermark GROUP BY e.dt
-""")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from datetime import datetime, timedelta, timezone
 
 from daybook.sources.tables import LOG_RECORD_SCHEMA
@@ -35,6 +36,13 @@ def write_batches(spark, folder: str, batches: list[list[str]], start_offset: in
         os.utime(target, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
 
 
+def copy_file(folder: str, name: str) -> None:
+    """Land a file again, after all others."""
+    last = max(os.stat(os.path.join(folder, f)).st_mtime for f in os.listdir(folder) if f.endswith(".parquet"))
+    target = shutil.copy(os.path.join(folder, name), os.path.join(folder, f"again{last:.0f}.parquet"))
+    os.utime(target, (last + 10, last + 10))
+
+
 # [a@1, b@2] [a@23, c@5] [a@25, z@100] [y@101] [x@102] [late@3, a@4]
 SCENARIO_X = [["a@1", "b@2"], ["a@23", "c@5"], ["a@25", "z@100"], ["y@101"], ["x@102"], ["late@3", "a@4"]]
 

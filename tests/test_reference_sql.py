@@ -36,7 +36,6 @@ CASES = {
     "entries_per_batch": (batches.entries_per_batch, batches.ENTRIES_PER_BATCH_SQL),
     "new_devices_per_batch": (batches.new_devices_per_batch, batches.NEW_DEVICES_PER_BATCH_SQL),
     "rows_written": (batches.rows_written, batches.ROWS_WRITTEN_SQL),
-    "late_entries_by_day": (batches.late_entries_by_day, batches.LATE_ENTRIES_BY_DAY_SQL),
     "ingest_day_index": (batches.ingest_day_index, batches.INGEST_DAY_INDEX_SQL),
     "offset_ranges": (topic.offset_ranges, topic.OFFSET_RANGES_SQL),
     "committed_positions": (topic.committed_positions, topic.COMMITTED_POSITIONS_SQL),
