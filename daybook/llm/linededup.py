@@ -1,6 +1,7 @@
 """Remove lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its five-word shingles. Two lines match if the Jaccard
+A line is the set of its five-word shingles; a shorter line counts as one shingle, so
+it matches equal lines only. Two lines match if the Jaccard
 similarity of their sets reaches the threshold. Shingles are put in one order,
 rare ones first. Matching lines must share one of their first few (the prefix),
 must be of similar size, and must have enough shingles left after the shared
@@ -66,6 +67,7 @@ def _text_groups(texts: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
 
 def shingles_of(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Line number and hash of every five-word shingle within a line, A-Z in lower case.
+    A line with fewer words is one shingle.
 
     Words are hashed as polynomials of their bytes, read off one running sum.
     """
@@ -82,7 +84,16 @@ def shingles_of(text: str) -> tuple[np.ndarray, np.ndarray]:
     for place in range(SHINGLE_WORDS):
         shingles += words[place:place + count] * FACTORS[place]
     whole = lines[:count] == lines[len(lines) - count:]
-    return lines[:count][whole], _mixed(shingles[whole])
+    firsts = np.flatnonzero(np.diff(lines, prepend=-1))
+    sizes = np.diff(np.append(firsts, len(lines)))
+    firsts, sizes = firsts[sizes < SHINGLE_WORDS], sizes[sizes < SHINGLE_WORDS]
+    short = sizes.astype(np.uint64)
+    for place in range(SHINGLE_WORDS - 1):
+        longer = sizes > place
+        short[longer] += words[firsts[longer] + place] * FACTORS[place]
+    found = np.concatenate([lines[:count][whole], lines[firsts]])
+    order = np.argsort(found, kind="stable")
+    return found[order], _mixed(np.concatenate([shingles[whole], short])[order])
 
 
 def _bucket(shingles: np.ndarray) -> np.ndarray:
@@ -266,8 +277,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(doc_id, line): lines that match an earlier line, numbered from 0.
 
     Earlier means a smaller doc_id, or the same and a smaller line number.
-    Lines under five words always stay, as they repeat by chance. Rows without
-    a doc_id or text have no such lines; rows with one doc_id count as copies.
+    Lines without a word always stay. Rows without a doc_id or text have no such
+    lines; rows with one doc_id count as copies.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     ranks, total = rarity_ranks(docs)

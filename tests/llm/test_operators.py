@@ -58,12 +58,13 @@ def test_repeated_lines_match_brute_force(spark):
     pick = np.random.default_rng(4)
     base = [" ".join(f"w{n}" for n in pick.integers(0, 5000, 60)) for _ in range(6)]
     lines = [" ".join([*line.split()[:k], "new", *line.split()[k + 1:]]) for line in base for k in (0, 1, 30, 58)] + base
-    texts = ["\n".join(pick.choice(lines, 4)) for _ in range(25)] + [None, "", "a short line\na short line", lines[0].upper()]
+    texts = ["\n".join(pick.choice(lines, 4)) for _ in range(25)] + [None, "", "a short line\na short line", lines[0].upper(),
+                                                                          "Read more\n \n\nread  MORE\nmore read\nread more now", "more"]
     want, seen = set(), []
     for doc, text in enumerate(texts):
         for number, line in enumerate((text or "").split("\n")):
             words = line.lower().split()
-            shingles = {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+            shingles = {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
             if shingles:
                 if any(len(shingles & other) >= 0.8 * len(shingles | other) for other in seen):
                     want.add((doc, number))
