@@ -5,7 +5,9 @@ text. A new text is parsed greedily into the longest phrases found there; a
 text in the same language needs fewer phrases. The phrase count times the log
 of the sample's length, per character, estimates the cross-entropy; the
 language with the least wins. Automata are compiled to tables, and many pieces
-of text step through them side by side.
+of text step through them side by side. A phrase that runs on into the next piece
+is not cut: the start of that piece is parsed again from where the phrase stood,
+until both parses agree.
 """
 
 from collections.abc import Iterator
@@ -95,40 +97,70 @@ def _lanes(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.ascontiguousarray(lanes[:len(owners)].T), np.array(owners)
 
 
+def _walk(table: np.ndarray, lanes: np.ndarray, state: np.ndarray, other: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Phrases begun in each column of ``lanes`` from ``state`` on, and the last states.
+    With ``other``, how many more than from there; this ends as soon as all states agree."""
+    phrases = np.zeros(len(state), np.int32)
+    for symbols in lanes:
+        step = table[state + symbols]
+        phrases += step & 1
+        state = step >> 1
+        if other is not None:
+            step = table[other + symbols]
+            phrases -= step & 1
+            other = step >> 1
+            if np.array_equal(state, other):
+                break
+    return phrases, state, other
+
+
 def phrase_counts(texts: list[np.ndarray], tables: list[np.ndarray]) -> np.ndarray:
-    """Phrases per text (row) and language (column). Pieces are parsed on their own."""
+    """Phrases per text (row) and language (column)."""
     counts = np.zeros((len(texts), len(tables)))
+    last_owner, last_states = -1, np.zeros(len(tables), np.int32)
     for lanes, owners in _lanes(texts):
+        goes_on = owners == np.append(last_owner, owners[:-1])
         for k, table in enumerate(tables):
-            state, phrases = np.zeros(len(owners), np.int32), np.zeros(len(owners), np.int32)
-            for symbols in lanes:
-                step = table[state + symbols]
-                phrases += step & 1
-                state = step >> 1
+            begun = np.zeros(len(owners), np.int32)
+            phrases, ends, _ = _walk(table, lanes, begun)
+            while True:
+                start = np.where(goes_on, np.append(last_states[k], ends[:-1]), 0).astype(np.int32)
+                wrong = np.flatnonzero(start != begun)
+                if not len(wrong):
+                    break
+                more, right, before = _walk(table, lanes[:, wrong], start[wrong], begun[wrong])
+                phrases[wrong] += more
+                # Where the two parses met, the end found earlier holds.
+                apart = right != before
+                ends[wrong[apart]] = right[apart]
+                begun = start
+            last_states[k] = ends[-1]
             counts[:, k] += np.bincount(owners, phrases, len(texts))
+        last_owner = owners[-1]
     return counts
 
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-        sample_chars: int = 16_000, sample_rows: int = 48) -> LanguageModel:
-    """Learn each language from whole texts of at most ``sample_chars`` characters together.
+        sample_chars: int = 16_000, sample_rows: int = 48, piece_chars: int = 1_000) -> LanguageModel:
+    """Learn each language from at most ``sample_chars`` characters of its texts.
 
-    Of each language, up to ``sample_rows`` texts are looked at, those that
-    fit first, in the order of a hash of their id. Only where every text is
-    longer than the sample is one cut to its size. Rows without a language or
-    without a letter teach nothing.
+    Up to ``sample_rows`` texts of a language, in the order of a hash of their id, are
+    divided into pieces of ``piece_chars`` characters, and the sample is drawn from all
+    of these pieces alike. Rows without a language or without a letter teach nothing.
     """
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    order = W.partitionBy("lang").orderBy("too_long", F.xxhash64("id"), "text")
-    sample = (known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
-                           (F.length(text_col) > sample_chars).alias("too_long"),
-                           F.substring(text_col, 1, sample_chars).alias("text"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_rows)
-              .orderBy("lang", "place").select("lang", "text").toPandas())
+    known = known.select(F.xxhash64(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    rows = known.withColumn("place", F.row_number().over(W.partitionBy("lang").orderBy("id", F.xxhash64("text"))))
+    piece_chars = min(piece_chars, sample_chars)
+    starts = F.sequence(F.lit(1), F.length("text"), F.lit(piece_chars))
+    pieces = (rows.where(F.col("place") <= sample_rows).select("lang", "place", "text", F.explode(starts).alias("start"))
+              .select("lang", "place", "start", F.substring("text", F.col("start"), F.lit(piece_chars)).alias("text")))
+    order = W.partitionBy("lang").orderBy(F.xxhash64("place", "start"), "place", "start")
+    sample = (pieces.withColumn("chars", F.sum(F.length("text")).over(order)).where(F.col("chars") <= sample_chars)
+              .orderBy("lang", "chars").select("lang", "text").toPandas())
     texts = {}
     for lang, text in sample.itertuples(index=False):
-        if not texts.get(lang) or len(texts[lang]) + len(text) < sample_chars:
-            texts[lang] = texts.get(lang, "") + text.lower() + "\n"
+        texts[lang] = texts.get(lang, "") + text.lower() + "\n"
     letters = sorted({char for text in texts.values() for char in text if char.isalpha()})
     codes = np.fromiter((OTHER if chr(point).isalpha() else GAP for point in range(0x110000)), np.uint16, 0x110000)
     codes[[ord(letter) for letter in letters]] = np.arange(len(letters)) + OTHER + 1

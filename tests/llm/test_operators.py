@@ -158,6 +158,38 @@ def test_phrases_follow_the_definition():
     assert language.phrase_counts([np.array(text, np.uint16)], [table])[0, 0] == phrases
 
 
+@pytest.mark.parametrize("chars, lanes", [(512, 8192), (7, 4), (2, 3), (1, 1)])
+def test_phrases_run_on_between_pieces(monkeypatch, chars, lanes):
+    pick = np.random.default_rng(6)
+    sample = pick.integers(3, 6, 300)
+    texts = [np.concatenate([sample[i:i + 40], pick.integers(1, 7, 30), sample[i:i + 90]]).astype(np.uint16) for i in range(0, 200, 20)]
+    table = language.parse_table(language.suffix_automaton(sample.tolist()), 10)
+
+    def counted(text):
+        """One symbol at a time."""
+        state, phrases = 0, 0
+        for symbol in text:
+            phrases, state = phrases + (table[state + symbol] & 1), table[state + symbol] >> 1
+        return phrases
+
+    monkeypatch.setattr(language, "LANE_CHARS", chars)
+    monkeypatch.setattr(language, "LANES", lanes)
+    assert language.phrase_counts([*texts, texts[0][:0], texts[1]], [table])[:, 0].tolist() == [*map(counted, texts), 0, counted(texts[1])]
+
+
+def test_language_samples_come_from_all_parts_of_long_texts(spark):
+    """Made-up letters: each language's long texts change in the middle; repeated rows, ties, an empty table."""
+    rows = [(i, " ".join([a] * 4000 + [b] * 4000), lang) for i, (lang, a, b) in enumerate([("xx", "kato", "miru"), ("yy", "gros", "schn")] * 2)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id BIGINT, text STRING, lang STRING")
+    model = language.fit(docs, sample_chars=8_000)
+    tests = spark.createDataFrame([("kato kato",), ("miru miru",), ("gros",), ("schn schn",), ("qqq",), ("",), (None,)], "text STRING")
+    found = [r[0]["lang"] for r in tests.select(language.language("text", model)).collect()]
+    assert found == ["xx", "xx", "yy", "yy", "xx", "und", "und"]
+    assert docs.limit(0).select(language.language("text", model)).count() == 0
+    nothing = language.fit(docs.limit(0))
+    assert tests.select(language.language("text", nothing)["lang"]).distinct().collect()[0][0] == "und"
+
+
 def plain_losses(texts, is_target):
     """Mean losses of each text under both models, and each context's sum of chances, counted one character at a time."""
     letters = {c for text in texts for c in (text or "").lower()}
