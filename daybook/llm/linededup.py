@@ -191,7 +191,8 @@ def shared_shingles(docs: DataFrame, ranks: np.ndarray, total: int, threshold: f
     """(shingle, hash, place): prefix shingles that two or more different sets have, with each set's hash.
 
     The prefix of a set is the part that a matching set must share a shingle
-    with. Most prefix shingles occur once in the corpus, so they cross the
+    with. A set so small that one shingle more or less breaks the threshold
+    matches equal sets only, and these need no search. Most prefix shingles occur once in the corpus, so they cross the
     network in dense arrays, one for each of many buckets, and go there.
     """
     buckets = np.uint64(total // BUNDLE + 1)
@@ -199,7 +200,8 @@ def shared_shingles(docs: DataFrame, ranks: np.ndarray, total: int, threshold: f
     def prefixes(text: str) -> tuple[np.ndarray, ...]:
         shingles, _, starts, size = _line_sets(text, ranks)
         place = np.arange(len(shingles)) - np.repeat(starts, size)
-        kept = place < np.repeat(size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1, size)
+        prefix = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
+        kept = place < np.repeat(np.where(size >= threshold * (size + 1) - 1e-9, prefix, 0), size)
         return shingles[kept], np.repeat(_set_hashes(shingles, starts), size)[kept], place[kept]
 
     def bundle(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
