@@ -8,11 +8,11 @@ once the chi-square test says that a vector nearer than the k-th found so far
 would have shown up by now, with the wanted probability.
 """
 
-from math import ceil, exp
+from math import exp
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -89,19 +89,21 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     """(query_id, rank, id_col, score): the k vectors of largest cosine for each query.
 
     ``is_query`` picks the queries by column ``id``; all usable vectors (see
-    ``usable``) are candidates. Ties go to the smaller id; with fewer than k
-    candidates, all are returned. Every block of vectors meets every block of
-    queries, so a task holds two blocks, however large the table is.
+    ``usable``) are candidates for the queries of their length. Ties go to the smaller
+    id; with fewer than k candidates, all are returned. Every block of vectors meets
+    every block of queries, so a task holds two blocks, however large the table is.
     """
     rows = landed(usable(vectors, id_col, vector_col), "vectors")
     asked = rows.where(is_query)
-    blocks = max(ceil(rows.count() / block_rows), 1)
-    query_blocks = max(ceil(asked.count() / block_rows), 1)
+    counts = rows.groupBy("length").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"),
+                                        F.ceil(F.count_if(is_query) / block_rows).alias("query_blocks"))
+    counts = landed(counts.where("query_blocks > 0"), "vector-lengths")
 
-    def dealt(frame: DataFrame, own: str, n: int, other: str, others: int) -> DataFrame:
-        return (frame.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(others - 1).cast("bigint"))))
-                .groupBy("block", "query_block"))
+    def dealt(frame: DataFrame, own: str, other: str) -> GroupedData:
+        blocks = (frame.join(counts, "length").withColumn(own, F.pmod(F.xxhash64("id"), F.col(own + "s")))
+                  .withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other + "s") - 1))))
+        # New columns on each side, as both stem from one table.
+        return blocks.toDF(*blocks.columns).groupBy("length", "block", "query_block")
 
     limit = chi_square_limit(probability)
 
@@ -113,8 +115,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
         found, _ = search(unit(own["vector"]), ids, unit(queries["vector"]), query_ids, k, limit)
         return pa.table([np.repeat(query_ids, k)[found.ravel() >= 0], ids[found[found >= 0]]], schema=schema)
 
-    pairs = (dealt(rows, "block", blocks, "query_block", query_blocks)
-             .cogroup(dealt(asked, "query_block", query_blocks, "block", blocks))
+    pairs = (dealt(rows, "block", "query_block").cogroup(dealt(asked, "query_block", "block"))
              .applyInArrow(compare, "query_id bigint, id bigint"))
     scored = (pairs.join(rows, "id").join(asked.select(F.col("id").alias("query_id"), F.col("vector").alias("asked")), "query_id")
               .select("query_id", "id", _cosine("asked", "vector").alias("score")))

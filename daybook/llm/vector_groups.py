@@ -3,7 +3,8 @@
 Spherical k-means assigns each vector to a cell. Two vectors whose cosine
 reaches the threshold may lie on both sides of a border, but then one of them
 lies near it; vectors that near to a border are guests in the cell beyond. So
-every link is found inside a cell. Large cells are compared block by block.
+every link joins a vector of a cell with another one or a guest there; guests are
+not compared with each other. Large cells are compared block by block.
 """
 
 from math import ceil, sqrt
@@ -23,9 +24,11 @@ BLOCK_ROWS = 2048
 
 
 def cell_centres(rows: DataFrame, n_rows: int, sample_rows: int = 50_000) -> np.ndarray:
-    """Unit centres of spherical k-means, fitted on about ``sample_rows`` vectors chosen by a hash of the id."""
-    share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < ceil(1_000_000 * min(1.0, sample_rows / n_rows))
-    sample = rows.where(share).select(array_to_vector("vector").alias("features"))
+    """Unit centres of spherical k-means, fitted on about ``sample_rows`` vectors of the
+    most common length, chosen by a hash of the id."""
+    length = rows.groupBy("length").count().orderBy(F.desc("count"), "length").first()
+    share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < ceil(1_000_000 * min(1.0, sample_rows / length["count"]))
+    sample = rows.where(share & (F.col("length") == length["length"])).select(array_to_vector("vector").alias("features"))
     cells = max(round(sqrt(n_rows) / 50), 2)
     model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=8, seed=7).fit(sample)
     centres = np.array(model.clusterCenters())
@@ -36,10 +39,12 @@ def cells_of(vectors: np.ndarray, centres: np.ndarray, threshold: float) -> list
     """The own cell of each vector, then the cells where it is a guest.
 
     Linked vectors are at most ``reach`` apart, so of two on either side of a
-    border one is within half of that.
+    border one is within half of that. This holds for any centres; vectors of another
+    length than theirs are placed by the components that both have.
     """
     reach = sqrt(2 - 2 * threshold)
-    near = vectors @ centres.T
+    shared = min(vectors.shape[1], centres.shape[1])
+    near = vectors[:, :shared] @ centres[:, :shared].T
     own = near.argmax(axis=1)
     apart = np.linalg.norm(centres[own][:, None] - centres, axis=2)
     guest = (near.max(axis=1, keepdims=True) - near) <= apart * reach / 2 + 1e-9
@@ -68,8 +73,8 @@ def near_vector_groups(vectors: DataFrame, threshold: float = 0.93, id_col: str
                        label_col: str = "label") -> DataFrame:
     """(id_col, n_links, component_id, kept) per input row.
 
-    Vectors with equal labels are linked if their cosine is ``threshold`` or
-    more. ``component_id`` is the smallest id reachable, and only that row is
+    Vectors with equal labels and lengths are linked if their cosine is ``threshold``
+    or more. ``component_id`` is the smallest id reachable, and only that row is
     kept. Vectors that cannot be compared (see ``usable``), or without a label,
     have no links and stay. Equal vectors are compared once and counted as often
     as they occur.
@@ -77,7 +82,7 @@ def near_vector_groups(vectors: DataFrame, threshold: float = 0.93, id_col: str
     ids = vectors.select(F.col(id_col).alias("id"))
     known = usable(vectors, id_col, vector_col, F.col(label_col).alias("label")).where("label IS NOT NULL")
     known = landed(known.withColumn("hash", F.xxhash64("vector", "label")), "labelled-vectors")
-    distinct = landed(known.groupBy("hash", "label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")),
+    distinct = landed(known.groupBy("hash", "label", "length", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")),
                       "distinct-vectors")
     n_rows = distinct.count()
     if not n_rows:
@@ -87,17 +92,28 @@ def near_vector_groups(vectors: DataFrame, threshold: float = 0.93, id_col: str
 
     @F.arrow_udf("array<int>")
     def cells(column: pa.Array) -> pa.Array:
-        return pa.array(cells_of(unit(pa.chunked_array([column])), centres, threshold), pa.list_(pa.int32()))
-
-    placed = landed(distinct.withColumn("cells", cells("vector")), "cells").withColumn("cell", F.explode("cells"))
-    counts = placed.groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
-    dealt = (placed.join(counts, ["label", "cell"])
-             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        lengths, found = column.value_lengths().to_numpy(), np.empty(len(column), object)
+        for length in np.unique(lengths):
+            alike = np.flatnonzero(lengths == length)
+            for row, placed in zip(alike, cells_of(unit(pa.chunked_array([column.take(pa.array(alike))])), centres, threshold)):
+                found[row] = placed
+        return pa.array(found, pa.list_(pa.int32()))
+
+    cell = ["label", "length", "cell"]
+    placed = landed(distinct.withColumn("cells", cells("vector")), "cells")
+    placed = placed.select("*", F.posexplode("cells").alias("place", "cell")).withColumn("guest", F.col("place") > 0)
+    counts = placed.groupBy(cell).agg(*(F.ceil(F.count_if(one) / BLOCK_ROWS).cast("int").alias(name)
+                                        for name, one in [("homes", ~F.col("guest")), ("guests", F.col("guest"))]))
+    # The cell's own vectors fill the first blocks and meet all blocks; guests meet only those first ones.
+    number = F.xxhash64("id")
+    dealt = (placed.join(landed(counts.where("homes > 0"), "cell-sizes"), cell)
+             .withColumn("own", F.when(F.col("guest"), F.col("homes") + F.pmod(number, F.col("guests")))
+                         .otherwise(F.pmod(number, F.col("homes"))).cast("int"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("homes") - 1 + F.when(F.col("guest"), 0).otherwise(F.col("guests")))))
              .withColumn("block", F.least("own", "with")).withColumn("other", F.greatest("own", "with")))
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
-        _, cell, block, other = (value.as_py() for value in key)
+        cell, block, other = (value.as_py() for value in key[2:])
         ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
         i, j = links_of(unit(rows["vector"]), rows["own"].to_numpy(), [x.values.to_numpy() for x in rows["cells"].combine_chunks()],
                         cell, block, other, threshold)
@@ -106,8 +122,8 @@ def near_vector_groups(vectors: DataFrame, threshold: float = 0.93, id_col: str
         return pa.table({"id": ids[linked], "toward": ids[stars(i, j, len(ids))][linked],
                          "links": links[linked].astype(np.int64)})
 
-    found = landed(dealt.select("label", "cell", "block", "other", "id", "copies", "own", "cells", "vector")
-                   .groupBy("label", "cell", "block", "other")
+    found = landed(dealt.select(*cell, "block", "other", "id", "copies", "own", "cells", "vector")
+                   .groupBy(*cell, "block", "other")
                    .applyInArrow(compare, "id bigint, toward bigint, links bigint"), "vector-links")
     reached = connected_components(found, "id", "toward")
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str, *more: str) -> DataFrame:
-    """(id, vector, ...) with doubles, one row per id, without vectors that have no direction.
+    """(id, length, vector, ...) with doubles, one row per id, without vectors that have no direction.
 
-    Left out: null ids, vectors that are null, empty or zero, that hold null
-    or non-finite components, or whose length is not the most common one. Of
-    rows with the same id the smallest stays.
+    Left out: null ids, and vectors that are null, empty or zero or hold null or
+    non-finite components. Of rows with the same id the smallest stays. ``length``
+    is the number of components; only vectors of one length can be compared.
     """
     def bad(x):
         return x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
 
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), *more)
     rows = rows.where(F.col("id").isNotNull() & F.exists("vector", lambda x: x != 0) & ~F.exists("vector", bad))
-    length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = rows.where(F.size("vector") == (length["n"] if length else 0))
-    return rows.groupBy("id").agg(F.min(F.struct("vector", *more)).alias("row")).select("id", "row.*")
+    rows = rows.groupBy("id").agg(F.min(F.struct("vector", *more)).alias("row"))
+    return rows.select("id", F.size("row.vector").alias("length"), "row.*")
 
 
 def unit(column: pa.ChunkedArray) -> np.ndarray:

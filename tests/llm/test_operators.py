@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from daybook.llm import crossentropy, language, linededup, mixing, neighbours, simhash, toxicity, warc
+from daybook.llm import crossentropy, language, linededup, mixing, neighbours, simhash, toxicity, vector_groups, warc
 from daybook.llm.vector_groups import near_vector_groups
 from daybook.session import run_folder
 
@@ -78,40 +78,54 @@ def test_repeated_lines_match_brute_force(spark):
 
 
 def vectors(spark):
+    """Vectors of 16 components, some of 5 and of 20, then rows that cannot be compared; two rows occur twice."""
     pick = np.random.default_rng(2)
-    base = pick.standard_normal((60, 16))
-    rows = [(i, (base[i % 60] + 0.1 * pick.standard_normal(16)).tolist(), i % 2) for i in range(300)]
-    rows += [(300, rows[0][1], 0), (301, rows[0][1], None), (302, [0.0] * 16, 0), (303, None, 0), (304, [float("nan")] * 16, 1),
-             (305, [None] * 16, 1), (306, [], 1)]
-    return rows, spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT")
+    rows = []
+    for size, count in [(16, 300), (5, 70), (20, 40)]:
+        base = pick.standard_normal((count // 5, size))
+        rows += [(len(rows) + i, (base[i % len(base)] + 0.1 * pick.standard_normal(size)).tolist(), i % 2) for i in range(count)]
+    rows += [(410, rows[0][1], 0), (411, rows[0][1], None)]
+    odd = [(412, [0.0] * 16, 0), (413, None, 0), (414, [float("nan")] * 16, 1), (415, [None] * 16, 1), (416, [], 1)]
+    table = spark.createDataFrame([(*row, "clash", 1) for row in rows + odd],
+                                  "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT, id STRING, length INT")
+    return rows, odd, table
+
+
+def cosines(rows):
+    """Cosine of each pair of rows; -2 where their lengths differ."""
+    units = [np.array(row[1]) / np.linalg.norm(row[1]) for row in rows]
+    return np.array([[a @ b if len(a) == len(b) else -2.0 for b in units] for a in units])
 
 
 def test_nearest_vectors_recall(spark):
-    rows, table = vectors(spark)
-    ids = [r[0] for r in rows[:302]]
-    unit = np.array([r[1] for r in rows[:302]])
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    found = neighbours.nearest(table, F.col("id") % 10 == 0, block_rows=100).toPandas()
+    rows, _, table = vectors(spark)
+    cosine = np.round(cosines(rows), 12)
+    found = neighbours.nearest(table.union(table.where("vec_id < 20")), F.col("id") % 10 == 0, block_rows=100).toPandas()
+    queries = range(0, len(rows), 10)
     hits = 0
-    for query in range(0, 302, 10):
-        cosine = np.round(unit @ unit[query], 12)
-        best = sorted((i for i in ids if i != query), key=lambda i: (-cosine[i], i))[:5]
+    for query in queries:
+        best = sorted((i for i in range(len(rows)) if i != query and cosine[query, i] > -2), key=lambda i: (-cosine[query, i], i))[:5]
         hits += len(set(best) & set(found[found["query_id"] == query]["vec_id"]))
-    assert hits >= 0.9 * 5 * 31 and (found.groupby("query_id").size() == 5).all()
-
-
-def test_vector_groups_match_brute_force(spark):
-    rows, table = vectors(spark)
-    unit = np.array([r[1] for r in rows[:302]])
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    label = np.array([-1 if r[2] is None else r[2] for r in rows[:302]])
-    linked = (unit @ unit.T >= 0.93) & (label[:, None] == label) & (label >= 0)[:, None] & ~np.eye(302, dtype=bool)
+    assert hits >= 0.9 * 5 * len(queries) and (found.groupby("query_id").size() == 5).all()
+    assert set(found["query_id"]) == set(queries)
+    assert neighbours.nearest(table.limit(0), F.col("id") % 10 == 0).count() == 0
+
+
+@pytest.mark.parametrize("block_rows", [vector_groups.BLOCK_ROWS, 30])
+def test_vector_groups_match_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(vector_groups, "BLOCK_ROWS", block_rows)
+    rows, odd, table = vectors(spark)
+    n = len(rows)
+    label = np.array([-1 if r[2] is None else r[2] for r in rows])
+    linked = (cosines(rows) >= 0.93) & (label[:, None] == label) & (label >= 0)[:, None] & ~np.eye(n, dtype=bool)
     found = near_vector_groups(table).toPandas().set_index("vec_id").sort_index()
-    assert len(found) == len(rows) and (found.loc[range(302), "n_links"] == linked.sum(axis=1)).all()
-    group = np.arange(302)
+    assert len(found) == n + len(odd) and (found.loc[range(n), "n_links"] == linked.sum(axis=1)).all()
+    assert linked[300:370].any() and linked[370:410].any()
+    group = np.arange(n)
     for _ in range(20):
         group = np.where(linked, group, 999).min(axis=1, initial=999).clip(max=group)
-    assert (found.loc[range(302), "component_id"] == group).all() and found.loc[302:, "kept"].all()
+    assert (found.loc[range(n), "component_id"] == group).all() and found.loc[n:, "kept"].all()
+    assert near_vector_groups(table.limit(0)).count() == 0
 
 
 def test_archives_read_back(spark):
