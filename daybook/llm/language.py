@@ -23,14 +23,31 @@ from daybook.llm.arrowtext import code_points, string_values
 
 LANE_CHARS = 512
 LANES = 8192
+FULL_CELLS = 4_000_000
 STOP, GAP, OTHER = 0, 1, 2  # end of a piece, anything but a letter, a letter that no sample has
 
 
+@dataclass(frozen=True)
+class ParseTable:
+    """Steps are twice the next state, plus 1 where a new phrase begins."""
+    cells: np.ndarray  # the step at state + symbol
+    owners: np.ndarray | None  # the state each cell belongs to; None: every state has all cells
+    fresh: np.ndarray  # per symbol: the step of states without a cell for it
+
+    def step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        places = states + symbols
+        found = self.cells.take(places)
+        if self.owners is None:
+            return found
+        fresh = self.fresh.take(symbols)
+        return fresh + (found - fresh) * (self.owners.take(places) == states)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
     codes: np.ndarray  # symbol of each code point
-    tables: list[np.ndarray]  # per language: step from state * symbols + symbol
+    tables: list[ParseTable]  # per language
     logs: np.ndarray  # per language: log of the sample's length
 
 
@@ -63,16 +80,43 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return steps
 
 
-def parse_table(steps: list[dict[int, int]], n_symbols: int) -> np.ndarray:
-    """Twice the offset of the next state, plus 1 where a new phrase begins."""
-    table = np.full((len(steps), n_symbols), -1, np.int64)
-    for state, found in enumerate(steps):
-        table[state, list(found)] = list(found.values())
-    fresh = np.maximum(table[0], 0) * n_symbols * 2 + 1
-    table = np.where(table >= 0, table * n_symbols * 2, fresh)
-    table[0] = fresh
-    table[:, STOP] = np.arange(len(steps)) * n_symbols * 2
-    return table.ravel().astype(np.int32)
+def parse_table(steps: list[dict[int, int]], n_symbols: int, full_cells: int = FULL_CELLS) -> ParseTable:
+    """All transitions in one array, where a state is the offset of its first cell.
+
+    The cell for a symbol lies that many places further. Up to ``full_cells`` cells, every
+    state has one for each symbol. With a large alphabet states have cells only for their
+    own transitions and lie over one another, so the array grows with the transitions.
+    """
+    begins, states = steps[0], [{}, *steps[1:]]  # from the first state every step begins a phrase
+    full = len(states) * n_symbols <= full_cells
+    offsets = np.arange(len(states)) * n_symbols if full else packed_offsets(states, n_symbols)
+    fresh = np.ones(n_symbols, np.int32)
+    fresh[list(begins)] += 2 * offsets[list(begins.values())].astype(np.int32)
+    size = offsets.max() + n_symbols
+    cells, owners = np.resize(fresh, size) if full else np.zeros(size, np.int32), np.full(size, -1, np.int32)
+    for offset, found in zip(offsets.tolist(), states):
+        places = [offset + symbol for symbol in (STOP, *found)]
+        cells[places] = 2 * np.append(offset, offsets[list(found.values())]) if found else 2 * offset
+        owners[places] = offset
+    return ParseTable(cells, None if full else owners, fresh)
+
+
+def packed_offsets(states: list[dict[int, int]], n_symbols: int, span: int = 1024) -> np.ndarray:
+    """An offset for each state so that no two need the same cell; 0 for the first."""
+    free = np.ones(2 * span + n_symbols, bool)
+    offsets, at = np.zeros(len(states), np.int64), 0
+    for state in sorted(range(len(states)), key=lambda k: (k > 0, -len(states[k]))):
+        fits = np.zeros(span, bool)
+        while not fits.any():
+            if at + 2 * span + n_symbols > len(free):
+                free = np.append(free, np.ones(len(free), bool))
+            fits = free[at:at + span].copy()
+            for symbol in states[state]:
+                fits &= free[at + symbol:at + symbol + span]
+            at += 0 if fits.any() else span // 4
+        offsets[state] = at + fits.argmax()
+        free[[offsets[state] + symbol for symbol in (STOP, *states[state])]] = False
+    return offsets
 
 
 def symbols_of(text: str, codes: np.ndarray) -> np.ndarray:
@@ -97,16 +141,16 @@ def _lanes(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.ascontiguousarray(lanes[:len(owners)].T), np.array(owners)
 
 
-def _walk(table: np.ndarray, lanes: np.ndarray, state: np.ndarray, other: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+def _walk(table: ParseTable, lanes: np.ndarray, state: np.ndarray, other: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Phrases begun in each column of ``lanes`` from ``state`` on, and the last states.
     With ``other``, how many more than from there; this ends as soon as all states agree."""
     phrases = np.zeros(len(state), np.int32)
     for symbols in lanes:
-        step = table[state + symbols]
+        step = table.step(state, symbols)
         phrases += step & 1
         state = step >> 1
         if other is not None:
-            step = table[other + symbols]
+            step = table.step(other, symbols)
             phrases -= step & 1
             other = step >> 1
             if np.array_equal(state, other):
@@ -114,7 +158,7 @@ def _walk(table: np.ndarray, lanes: np.ndarray, state: np.ndarray, other: np.nda
     return phrases, state, other
 
 
-def phrase_counts(texts: list[np.ndarray], tables: list[np.ndarray]) -> np.ndarray:
+def phrase_counts(texts: list[np.ndarray], tables: list[ParseTable]) -> np.ndarray:
     """Phrases per text (row) and language (column)."""
     counts = np.zeros((len(texts), len(tables)))
     last_owner, last_states = -1, np.zeros(len(tables), np.int32)

@@ -172,18 +172,21 @@ def test_phrases_follow_the_definition():
     assert language.phrase_counts([np.array(text, np.uint16)], [table])[0, 0] == phrases
 
 
+@pytest.mark.parametrize("full_cells", [0, language.FULL_CELLS])
 @pytest.mark.parametrize("chars, lanes", [(512, 8192), (7, 4), (2, 3), (1, 1)])
-def test_phrases_run_on_between_pieces(monkeypatch, chars, lanes):
+def test_phrases_run_on_between_pieces(monkeypatch, chars, lanes, full_cells):
     pick = np.random.default_rng(6)
     sample = pick.integers(3, 6, 300)
     texts = [np.concatenate([sample[i:i + 40], pick.integers(1, 7, 30), sample[i:i + 90]]).astype(np.uint16) for i in range(0, 200, 20)]
-    table = language.parse_table(language.suffix_automaton(sample.tolist()), 10)
+    steps = language.suffix_automaton(sample.tolist())
+    table = language.parse_table(steps, 10, full_cells)
 
     def counted(text):
         """One symbol at a time."""
         state, phrases = 0, 0
-        for symbol in text:
-            phrases, state = phrases + (table[state + symbol] & 1), table[state + symbol] >> 1
+        for symbol in text.tolist():
+            goes_on = state and symbol in steps[state]
+            phrases, state = phrases + (not goes_on), steps[state if goes_on else 0].get(symbol, 0)
         return phrases
 
     monkeypatch.setattr(language, "LANE_CHARS", chars)
@@ -191,6 +194,14 @@ def test_phrases_run_on_between_pieces(monkeypatch, chars, lanes):
     assert language.phrase_counts([*texts, texts[0][:0], texts[1]], [table])[:, 0].tolist() == [*map(counted, texts), 0, counted(texts[1])]
 
 
+def test_large_alphabets_need_no_large_tables():
+    pick = np.random.default_rng(3)
+    sample = (3 + 3000 * pick.random(16_000) ** 3).astype(int).tolist()
+    table = language.parse_table(language.suffix_automaton(sample), 3003)
+    assert table.cells.nbytes + table.owners.nbytes < 2_000_000
+    assert language.phrase_counts([np.array(sample[50:9_000], np.uint16)], [table])[0, 0] == 1
+
+
 def test_language_samples_come_from_all_parts_of_long_texts(spark):
     """Made-up letters: each language's long texts change in the middle; repeated rows, ties, an empty table."""
     rows = [(i, " ".join([a] * 4000 + [b] * 4000), lang) for i, (lang, a, b) in enumerate([("xx", "kato", "miru"), ("yy", "gros", "schn")] * 2)]
