@@ -153,7 +153,8 @@ def near_pairs(words: DataFrame) -> DataFrame:
     for keys, name in ((pivot_keys, "a"), (prefix_keys, "b")):
         sides.append(words.select(F.struct("word", "n").alias(name), F.explode(hashed_keys("word", counts, keys)).alias("key")))
     a, b = F.col("a.word"), F.col("b.word")
-    found = sides[0].join(sides[1], "key").where((F.abs(F.length(a) - F.length(b)) <= 1) & (F.levenshtein(a, b, 1) == 1))
+    # The words' file says nothing of their many keys: too many to broadcast even if the file is small.
+    found = sides[0].join(sides[1].hint("merge"), "key").where((F.abs(F.length(a) - F.length(b)) <= 1) & (F.levenshtein(a, b, 1) == 1))
     pairs = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair")
     return pairs.select(both).select("pair.a.word", "pair.a.n", F.col("pair.b.word").alias("near"), F.col("pair.b.n").alias("near_n"))
@@ -167,11 +168,11 @@ def with_roots(forms: DataFrame) -> DataFrame:
     """
     steps = landed(forms.where("form IS NOT NULL").select("word", F.col("form").alias("root")), "forms")
     while True:
-        onward = steps.select(F.col("word").alias("root"), F.col("root").alias("further"))
+        onward = steps.select(F.col("word").alias("root"), F.col("root").alias("further")).hint("merge")
         joined = landed(steps.join(onward, "root", "left").select("word", "root", "further"), "forms")
         steps = joined.select("word", F.coalesce("further", "root").alias("root"))
         if joined.where("further IS NOT NULL").isEmpty():
-            return forms.join(steps, "word", "left").withColumn("root", F.coalesce("root", "word"))
+            return forms.join(steps.hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))
 
 
 def variants(words: DataFrame, times: int = 2) -> DataFrame:

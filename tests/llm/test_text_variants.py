@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.llm import infill, quality, spelling
+from daybook.operators.graph import landed
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -109,3 +110,10 @@ def test_infill_matches_its_definition(spark):
         forms.add(r["form"])
     assert forms == {"plain", "psm", "spm"}
     assert infill.fill_in_middle(docs.limit(0)).count() == 0
+
+
+def test_keys_of_words_are_not_broadcast(spark, capsys):
+    words = spark.createDataFrame([("house", 9), ("houses", 3)], "word STRING, n BIGINT")
+    spelling.near_pairs(landed(words, "few-words")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
